@@ -25,16 +25,20 @@ def ngrams(tokens: Column, n: int = 5, joiner: str = " ") -> Column:
     """Every run of ``n`` consecutive tokens joined by ``joiner``, in order.
 
     ``k`` tokens give ``max(k - n + 1, 0)`` n-grams; a NULL or short array
-    gives an empty array (``sequence(1, 0)`` would count down, so it is
-    guarded).
+    gives an empty array. The n-grams are built by zipping ``n`` shifted
+    slices of the token array, so the work per row is linear in its length
+    and the token array is computed once (a lambda that sliced the array
+    would re-evaluate it for every n-gram).
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     size = F.size(tokens)
-    grams = F.transform(
-        F.sequence(F.lit(1), size - F.lit(n - 1)),
-        lambda i: F.array_join(F.slice(tokens, i, n), joiner),
-    )
+    count = F.greatest(size - F.lit(n - 1), F.lit(0))
+    grams = F.slice(tokens, F.lit(1), count)
+    for j in range(2, n + 1):
+        grams = F.zip_with(
+            grams, F.slice(tokens, F.lit(j), count), lambda a, b: F.concat(a, F.lit(joiner), b)
+        )
     return F.when(tokens.isNotNull() & (size >= F.lit(n)), grams).otherwise(
         F.array().cast("array<string>")
     )

@@ -190,3 +190,56 @@ def linear_fit(df: DataFrame, y: str, x: str) -> DataFrame:
         F.when(sxx > 0, intercept).cast("double").alias("intercept"),
         r2.cast("double").alias("r2"),
     )
+
+
+def moment_parts(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """Per group: ``_n`` (rows), ``_k`` (non-null values), ``_mean`` and ``_m2``.
+
+    ``_m2`` is the sum of squared deviations from the group mean. These parts
+    merge exactly with :func:`merge_moments`, so a large table can be reduced
+    to one row per fine key before it is joined and grouped more coarsely.
+    """
+    c = quoted(col)
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(c).alias("_k"),
+        F.avg(c).alias("_mean"),
+        (F.var_pop(c) * F.count(c)).alias("_m2"),
+    )
+
+
+def merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge :func:`moment_parts` rows per ``keys`` into rows, mean and deviation.
+
+    Output: ``keys``, ``num_rows``, ``mean`` and ``stddev`` (sample deviation,
+    NULL below two values). Uses the exact pairwise merge
+    ``M2 = sum(m2_i) + sum(k_i * (mean_i - mean)^2)``, which needs the merged
+    mean first: a grouped sum, joined back to the parts on ``keys``. A NULL
+    key is a group of its own.
+    """
+    first = parts.groupBy(*keys).agg(
+        F.sum("_n").alias("num_rows"),
+        F.sum("_k").alias("_kk"),
+        F.try_divide(F.sum(F.col("_k") * F.col("_mean")), F.sum("_k")).alias("mean"),
+        F.count(F.lit(1)).alias("_parts"),
+    )
+    gkeys = [f"_g{i}" for i in range(len(keys))]
+    means = first.select(*[F.col(k).alias(g) for k, g in zip(keys, gkeys)], F.col("mean").alias("_gmean"))
+    cond = [F.col(k).eqNullSafe(F.col(g)) for k, g in zip(keys, gkeys)]
+    joined = parts.join(means, cond, "inner")
+    second = joined.groupBy(*gkeys).agg(
+        F.sum(
+            F.coalesce(F.col("_m2"), F.lit(0.0))
+            + F.col("_k") * F.pow(F.coalesce(F.col("_mean") - F.col("_gmean"), F.lit(0.0)), 2)
+        ).alias("_M2")
+    )
+    cond2 = [F.col(k).eqNullSafe(F.col(g)) for k, g in zip(keys, gkeys)]
+    out = first.join(second, cond2, "inner")
+    return out.select(
+        *keys,
+        F.col("num_rows").cast("bigint").alias("num_rows"),
+        F.col("mean").cast("double").alias("mean"),
+        F.when(F.col("_kk") >= 2, F.sqrt(F.greatest(F.col("_M2"), F.lit(0.0)) / (F.col("_kk") - 1)))
+        .cast("double")
+        .alias("stddev"),
+    )
