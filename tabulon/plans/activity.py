@@ -274,14 +274,12 @@ def state_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     num_biz = biz.groupBy("state").agg(F.count(F.lit(1)).alias("num_businesses"))
     activity = _activity_per_business(spark, data_dir)
     placed = biz.select("business_id", "state").distinct().join(activity, "business_id", "inner")
-    per_state = placed.groupBy("state").agg(
+    per_state = placed.groupBy(F.col("state").alias("_state")).agg(
         F.sum("num_reviews").alias("num_reviews"),
         F.sum("num_tips").alias("num_tips"),
         F.sum("num_checkin").alias("num_checkins"),
     )
-    out = num_biz.join(per_state, num_biz["state"].eqNullSafe(per_state["state"]), "left").drop(
-        per_state["state"]
-    )
+    out = num_biz.join(per_state, F.col("state").eqNullSafe(F.col("_state")), "left")
     return out.select(
         "state",
         F.col("num_businesses").cast("bigint").alias("num_businesses"),
