@@ -5,7 +5,7 @@ They stay inside whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.lists import as_col, strip_space
@@ -25,20 +25,28 @@ def ngrams(tokens: Column, n: int = 5, joiner: str = " ") -> Column:
     """Every run of ``n`` consecutive tokens joined by ``joiner``, in order.
 
     ``k`` tokens give ``max(k - n + 1, 0)`` n-grams; a NULL or short array
-    gives an empty array. The n-grams are built by zipping ``n`` shifted
-    slices of the token array, so the work per row is linear in its length
-    and the token array is computed once (a lambda that sliced the array
-    would re-evaluate it for every n-gram).
+    gives an empty array.
+
+    ``tokens`` should be a column of an earlier projection (see
+    :func:`with_ngrams`), not a tokenising expression: the lambda reads the
+    array once per n-gram, and an expression there would be re-evaluated
+    each time.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     size = F.size(tokens)
-    count = F.greatest(size - F.lit(n - 1), F.lit(0))
-    grams = F.slice(tokens, F.lit(1), count)
-    for j in range(2, n + 1):
-        grams = F.zip_with(
-            grams, F.slice(tokens, F.lit(j), count), lambda a, b: F.concat(a, F.lit(joiner), b)
-        )
+    starts = F.sequence(F.lit(1), F.greatest(size - F.lit(n - 1), F.lit(1)))
+    grams = F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, n), joiner))
     return F.when(tokens.isNotNull() & (size >= F.lit(n)), grams).otherwise(
         F.array().cast("array<string>")
     )
+
+
+def with_ngrams(df: DataFrame, tokens: Column, out: str, keep: list[str], n: int = 5) -> DataFrame:
+    """Project ``keep`` and the n-grams of ``tokens`` as ``out``.
+
+    The tokens are computed once per row in their own projection, which
+    Spark keeps separate because the n-gram step reads them many times.
+    """
+    tokenised = df.select(*keep, tokens.alias("_tokens"))
+    return tokenised.select(*keep, ngrams(F.col("_tokens"), n).alias(out))

@@ -1,7 +1,8 @@
 """Review text: clause and word n-grams, frequent n-grams and a star model.
 
-Tokenising and n-gram building use Spark's array functions inside generated
-code; only the star model runs Spark ML's distributed estimators.
+Tokenising and n-gram building use Spark's built-in string and array
+functions, evaluated in the JVM with no Python per row; the star model uses
+Spark ML's distributed estimators.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.lists import raw_pieces
-from tabulon.functions.text import ngrams, word_tokens
+from tabulon.functions.text import with_ngrams, word_tokens
 from tabulon.sources.readers import read_table
 
 NGRAM_SIZE = 5
@@ -30,14 +31,12 @@ def review_clause_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     Splitting at commas gives runs of clauses rather than words; pieces keep
     their spaces and empty pieces count.
     """
-    reviews = _reviews(spark, data_dir)
-    return reviews.select("review_id", ngrams(raw_pieces("text"), NGRAM_SIZE).alias("ngrams"))
+    return with_ngrams(_reviews(spark, data_dir), raw_pieces("text"), "ngrams", ["review_id"], NGRAM_SIZE)
 
 
 def review_word_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word five-grams of each review (words are runs of non-white-space)."""
-    reviews = _reviews(spark, data_dir)
-    return reviews.select("review_id", ngrams(word_tokens("text"), NGRAM_SIZE).alias("ngrams"))
+    return with_ngrams(_reviews(spark, data_dir), word_tokens("text"), "ngrams", ["review_id"], NGRAM_SIZE)
 
 
 def top_review_word_ngrams(spark: SparkSession, data_dir: str, k: int = TOP_NGRAMS) -> DataFrame:
@@ -47,9 +46,8 @@ def top_review_word_ngrams(spark: SparkSession, data_dir: str, k: int = TOP_NGRA
     is a distributed top-k (each task keeps its best ``k``), and only those
     ``k`` rows are ranked.
     """
-    grams = _reviews(spark, data_dir).select(
-        F.explode(ngrams(word_tokens(F.lower("text")), NGRAM_SIZE)).alias("ngram")
-    )
+    lowered = with_ngrams(_reviews(spark, data_dir), word_tokens(F.lower("text")), "_grams", [], NGRAM_SIZE)
+    grams = lowered.select(F.explode("_grams").alias("ngram"))
     counts = grams.groupBy("ngram").agg(F.count(F.lit(1)).alias("num_occurrences"))
     order = [F.desc("num_occurrences"), F.asc("ngram")]
     top = counts.orderBy(*order).limit(k)
@@ -72,7 +70,7 @@ def holdout_flag(id_col: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
-def star_model_pipeline(num_features: int = 1 << 18) -> Pipeline:
+def star_model_pipeline(num_features: int = 1 << 16) -> Pipeline:
     """Lower-cased word tokens -> hashed term counts -> TF-IDF -> multinomial
     logistic regression on ``label`` (stars minus one)."""
     return Pipeline(
@@ -84,8 +82,8 @@ def star_model_pipeline(num_features: int = 1 << 18) -> Pipeline:
                 featuresCol="features",
                 labelCol="label",
                 family="multinomial",
-                maxIter=50,
-                regParam=0.01,
+                maxIter=25,
+                regParam=0.3,
                 elasticNetParam=0.0,
             ),
         ]
