@@ -47,7 +47,10 @@ def top_review_word_ngrams(spark: SparkSession, data_dir: str, k: int = TOP_NGRA
     ``k`` rows are ranked.
     """
     lowered = with_ngrams(_reviews(spark, data_dir), word_tokens(F.lower("text")), "_grams", [], NGRAM_SIZE)
-    grams = lowered.select(F.explode("_grams").alias("ngram"))
+    # explode_outer keeps the optimiser from copying the n-gram expression
+    # into an inferred "non-empty" filter below the tokenising projection,
+    # which would tokenise every review once per n-gram.
+    grams = lowered.select(F.explode_outer("_grams").alias("ngram")).filter(F.col("ngram").isNotNull())
     counts = grams.groupBy("ngram").agg(F.count(F.lit(1)).alias("num_occurrences"))
     order = [F.desc("num_occurrences"), F.asc("ngram")]
     top = counts.orderBy(*order).limit(k)
