@@ -49,6 +49,15 @@ def rows_above(df: DataFrame, col: str, threshold: float | Column) -> DataFrame:
     return df.filter(quoted(col) > t)
 
 
+def remove_rows(df: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose ``key`` does not occur in ``unwanted`` (anti join).
+
+    Deleting by an explicit key replaces deleting by row label; NULL keys
+    never match, so such rows stay.
+    """
+    return df.join(unwanted.select(*[quoted(k) for k in key]).distinct(), list(key), "left_anti")
+
+
 def drop_nulls_in(df: DataFrame, subset: Sequence[str]) -> DataFrame:
     """Remove rows missing any of the named columns."""
     return df.na.drop(subset=list(subset))

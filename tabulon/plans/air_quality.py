@@ -164,15 +164,19 @@ def parse_measurement_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw(spark, data_dir).withColumn("date", strict_date("date"))
 
 
-def clean_measurements_frame(df: DataFrame) -> DataFrame:
+def clean_measurements_frame(df: DataFrame, dedupe: bool = False) -> DataFrame:
     """The cleaning chain without the write: impute, trim, type the date.
 
     Places get their modes and calendar parts and ozone mean their means; the
-    AQI thresholds are then taken over the filled table.
+    AQI thresholds are then taken over the filled table. Repeated reports
+    stay unless ``dedupe`` is set, in which case one copy of each filled row
+    is kept before the thresholds are computed.
     """
     filled = df.transform(impute_mode, PLACE_COLUMNS).transform(
         impute_mean, [*CALENDAR_COLUMNS, "o3_mean"]
     )
+    if dedupe:
+        filled = drop_duplicate_rows(filled)
     kept = trim_upper_quantile(filled, AQI_COLUMNS, 0.99)
     return kept.withColumn("date", strict_date("date"))
 
