@@ -2,15 +2,19 @@
 
 A shuffle join sends every row of a key to one task, so a key holding a third
 of the rows makes one task do a third of the work. :func:`hot_key_join`
-splits the big side by key heat:
+salts only the hot keys:
 
 - *hot* keys are those holding more than ``1 / max_hot`` of the big side's
-  rows. There can be at most ``max_hot`` of them, so the small side's rows for
-  them (one row per key) are a table of bounded size and are broadcast; hot
-  rows of the big side are joined where they lie, with no shuffle;
-- all other rows take a normal shuffle join, where no key exceeds the share.
+  rows; there can be at most ``max_hot`` of them, so the table of hot keys has
+  a proven size bound and is broadcast to tag rows where they lie;
+- a big-side row of a hot key gets a salt from a hash of the row, spreading
+  that key over ``salts`` tasks; the small side's row for a hot key is
+  copied once per salt (at most ``max_hot * salts`` extra rows);
+- every other row keeps salt 0, and one shuffle join on ``(key, salt)``
+  produces exactly the plain join.
 
-The two parts are disjoint and their union is exactly the plain join.
+The big side is read once; the per-key counts usually come from an aggregate
+the caller computes anyway.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from pyspark.sql import functions as F
 
 # A key is hot when it holds more than 1/DEFAULT_MAX_HOT of the rows.
 DEFAULT_MAX_HOT = 256
+# Number of tasks a hot key's rows are spread over.
+DEFAULT_SALTS = 64
 
 
 def hot_keys(counts: DataFrame, key: str, count_col: str, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
@@ -39,22 +45,26 @@ def hot_key_join(
     count_col: str = "n",
     how: str = "inner",
     max_hot: int = DEFAULT_MAX_HOT,
+    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Join ``big`` to ``small`` (one row per ``key``) on ``key``, skew-safe.
 
-    ``counts`` gives the number of ``big`` rows per key (it may come from the
-    aggregate that built ``small``). ``how`` is ``inner`` or ``left``; NULL
-    keys never match, as in a plain equi-join. Output columns: ``big``'s,
-    then ``small``'s without the key.
+    ``counts`` gives the number of ``big`` rows per key. ``how`` is ``inner``
+    or ``left``; NULL keys never match, as in a plain equi-join. Output
+    columns: ``big``'s, then ``small``'s without the key.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = F.broadcast(hot_keys(counts, key, count_col, max_hot))
-    # Bounded by construction: one small row per hot key.
-    hot_small = F.broadcast(small.join(hot, key, "left_semi"))
-    hot_big = big.join(hot, key, "left_semi")
-    cold_big = big.join(hot, key, "left_anti")
-    joined_hot = hot_big.join(hot_small, key, how)
-    joined_cold = cold_big.join(small, key, how)
+    # Bounded by construction: at most max_hot keys.
+    hot = F.broadcast(hot_keys(counts, key, count_col, max_hot).withColumn("_hot", F.lit(True)))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
+    big_salted = (
+        big.join(hot, key, "left")
+        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+        .drop("_hot")
+    )
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    small_salted = small.join(hot, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    joined = big_salted.join(small_salted, [key, "_salt"], how)
     cols = big.columns + [c for c in small.columns if c != key]
-    return joined_hot.select(*cols).unionByName(joined_cold.select(*cols))
+    return joined.select(*[F.col(f"`{c}`") for c in cols])
