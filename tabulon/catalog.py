@@ -76,6 +76,8 @@ JOBS: dict[str, Job] = {
     "sorted_checkin_times": activity.sorted_checkin_times,
     "checkin_yearly_counts": activity.checkin_yearly_counts,
     "checkin_hour_histogram": activity.checkin_hour_histogram,
+    "business_category_stats": activity.business_category_stats,
+    "review_monthly_volume": activity.review_monthly_volume,
     # review site: text
     "review_clause_ngrams": text.review_clause_ngrams,
     "review_word_ngrams": text.review_word_ngrams,

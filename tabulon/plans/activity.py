@@ -223,6 +223,55 @@ def checkin_hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------- categories
+
+
+def business_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: listed businesses, their mean stars and summed review counts.
+
+    Category lists are split at commas and trimmed, empty pieces dropped, and a
+    category repeated within one listing counts once for it. The explode runs
+    on the two projected columns and the aggregate combines per task first,
+    so a category shared by most businesses is never gathered in one task.
+    """
+    biz = _businesses(spark, data_dir).filter(F.col("categories").isNotNull())
+    cats = biz.select(
+        "business_id",
+        "stars",
+        "review_count",
+        F.explode(F.array_distinct(clean_pieces("categories"))).alias("category"),
+    )
+    return cats.groupBy("category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("num_businesses"),
+        F.avg("stars").cast("double").alias("avg_stars"),
+        F.sum("review_count").cast("bigint").alias("total_review_count"),
+    )
+
+
+def review_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and mean stars per calendar month of the review time.
+
+    Times are read as ``yyyy-MM-dd HH:mm:ss`` (unparsable ones are left out);
+    every month from the first to the last appears, with 0 reviews and NULL
+    mean stars when empty.
+    """
+    months = _reviews(spark, data_dir).select(
+        F.date_trunc("month", try_timestamp_ntz("date")).alias("_m"), "stars"
+    ).filter(F.col("_m").isNotNull())
+    per_month = months.groupBy(F.to_date("_m").alias("month")).agg(
+        F.count(F.lit(1)).alias("num_reviews"), F.avg("stars").alias("avg_stars")
+    )
+    grid = per_month.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    out = grid.join(per_month, "month", "left")
+    return out.select(
+        "month",
+        F.coalesce("num_reviews", F.lit(0)).cast("bigint").alias("num_reviews"),
+        F.col("avg_stars").cast("double").alias("avg_stars"),
+    )
+
+
 # ------------------------------------------------------------ combinations
 
 
