@@ -75,8 +75,8 @@ def review_star_stats_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_counts_by_business_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip rows per (business, member) pair, repeats included.
 
-    The column name ``num_user_tipped`` is kept from the original analysis,
-    although the value counts tips per pair.
+    The column is named ``num_user_tipped`` for compatibility with existing
+    reports, although the value counts tips per pair.
     """
     return _tips(spark, data_dir).groupBy("business_id", "user_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("num_user_tipped")
