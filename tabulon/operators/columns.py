@@ -43,6 +43,11 @@ def select_expressions(df: DataFrame, exprs: Sequence[str], alias: str | None =
     return src.selectExpr(*exprs)
 
 
+def sort_array_column(df: DataFrame, col: str) -> DataFrame:
+    """Sort each row's array ascending in place, repeats kept, NULL elements last."""
+    return df.withColumn(col, F.array_sort(quoted(col)))
+
+
 def rows_above(df: DataFrame, col: str, threshold: float | Column) -> DataFrame:
     """Rows whose value is strictly above ``threshold``; NULL never matches."""
     t = threshold if isinstance(threshold, Column) else F.lit(threshold)

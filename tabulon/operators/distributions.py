@@ -153,9 +153,32 @@ def group_mean_interval(
     )
 
 
-def scatter_counts(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Each distinct ``(x, y)`` point with its multiplicity ``n``."""
-    return df.groupBy(quoted(x), quoted(y)).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+def scatter_counts(df: DataFrame, x: str, y: str, bins: int | None = None) -> DataFrame:
+    """Each distinct ``(x, y)`` point with its multiplicity ``n``.
+
+    With ``bins``, points are counted on a ``bins`` x ``bins`` grid instead:
+    ``(x_bin, y_bin, n)`` with each axis cut as :func:`histogram` cuts it
+    (equal widths from min to max, maximum in the last bin); rows missing
+    either value are skipped and empty cells are absent.
+    """
+    if bins is None:
+        return df.groupBy(quoted(x), quoted(y)).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    pts = df.select(quoted(x).cast("double").alias("_x"), quoted(y).cast("double").alias("_y")).na.drop()
+    rng = pts.agg(
+        F.min("_x").alias("x0"), F.max("_x").alias("x1"), F.min("_y").alias("y0"), F.max("_y").alias("y1")
+    ).select(F.struct("*").alias("r")).scalar()
+
+    def cell(v: str, lo, hi):
+        lo2 = F.when(lo == hi, lo - 0.5).otherwise(lo)
+        hi2 = F.when(lo == hi, hi + 0.5).otherwise(hi)
+        w = (hi2 - lo2) / F.lit(float(bins))
+        return F.least(F.floor((F.col(v) - lo2) / w), F.lit(bins - 1)).cast("int")
+
+    binned = pts.select(
+        cell("_x", rng.getField("x0"), rng.getField("x1")).alias("x_bin"),
+        cell("_y", rng.getField("y0"), rng.getField("y1")).alias("y_bin"),
+    )
+    return binned.groupBy("x_bin", "y_bin").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
 def measure_shares(df: DataFrame, cols: Sequence[str]) -> DataFrame:
