@@ -50,19 +50,33 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
+# Extra copies generated by one task for a row that repeats very often.
+COPIES_PER_CHUNK = 100_000
+
+
+def duplicate_rows(df: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """The extra copies: ``n - 1`` copies of a row that occurs ``n`` times.
 
     One aggregate over all columns (combined on the map side, so a row
-    repeated very often is counted in partial sums), then the extra copies are
-    generated. Output rows plus distinct rows equal the input rows.
+    repeated very often is counted in partial sums). The extra copies are
+    then described in chunks of at most ``copies_per_chunk``; the chunk
+    descriptors are spread over tasks by a hash of the row and chunk number
+    before each is expanded, so a row repeated millions of times is not
+    regenerated by one task. Output rows plus distinct rows equal the input
+    rows.
     """
-    cols = df.columns
-    counted = df.groupBy(*[quoted(c) for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
-    extra = counted.filter(F.col("_n") > 1).select(
-        *[quoted(c) for c in cols], F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")
+    cols = [quoted(c) for c in df.columns]
+    counted = df.groupBy(*cols).agg((F.count(F.lit(1)) - F.lit(1)).alias("_extra"))
+    chunks = counted.filter(F.col("_extra") > 0).select(
+        *cols,
+        "_extra",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_extra") - 1) / copies_per_chunk))).alias("_chunk"),
+    )
+    sized = chunks.select(
+        *cols, "_chunk", F.least(F.lit(copies_per_chunk), F.col("_extra") - F.col("_chunk") * copies_per_chunk).alias("_size")
     )
-    return extra.drop("_copy")
+    spread = sized.repartition(F.xxhash64(*cols, F.col("_chunk")))
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_size"))).alias("_copy")).drop("_copy")
 
 
 def upper_quantile_thresholds(df: DataFrame, cols: Sequence[str], q: float = 0.99) -> DataFrame:

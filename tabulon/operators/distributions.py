@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.operators.columns import long_measures, quoted
@@ -58,10 +58,25 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     )
 
 
-def _box_fences(values: DataFrame, key: str, whis: float) -> DataFrame:
-    """Quartiles and whisker fences per (measure, key)."""
-    quart = values.groupBy("measure", key).agg(
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"), F.count(F.lit(1)).alias("n")
+def _value_counts(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """``(measure, key, value, n)``: how often each value occurs per group.
+
+    Rows with a missing key or value are skipped. Combined per task before
+    the shuffle, so a group holding a large share of the rows arrives as at
+    most one row per distinct value from each task.
+    """
+    values = _long(df.filter(quoted(key).isNotNull()), cols, ids=[key])
+    return values.groupBy("measure", key, "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _box_fences(counts: DataFrame, key: str, whis: float) -> DataFrame:
+    """Quartiles and whisker fences per (measure, key), from value counts.
+
+    ``percentile`` with the counts as frequencies interpolates exactly as
+    over the repeated values.
+    """
+    quart = counts.groupBy("measure", key).agg(
+        F.percentile("value", [0.25, 0.5, 0.75], F.col("n")).alias("_q"), F.sum("n").alias("n")
     )
     return quart.select(
         "measure",
@@ -78,8 +93,8 @@ def _box_fences(values: DataFrame, key: str, whis: float) -> DataFrame:
     )
 
 
-def _box_values(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    return _long(df.filter(quoted(key).isNotNull()), cols, ids=[key])
+def _outside(fences_joined: DataFrame) -> Column:
+    return (F.col("value") < F.col("_lo_fence")) | (F.col("value") > F.col("_hi_fence"))
 
 
 def box_stats(df: DataFrame, key: str, cols: Sequence[str], whis: float = 1.5) -> DataFrame:
@@ -89,18 +104,17 @@ def box_stats(df: DataFrame, key: str, cols: Sequence[str], whis: float = 1.5) -
     within ``whis`` IQR of the box and never inside the box; outliers lie beyond
     the whiskers. Rows with a missing key or value are skipped.
 
-    The quartile table (one row per group) is joined back to the values; a
-    hot group only adds map-side work because the aggregates combine partially.
+    Everything after the first aggregate works on value counts (one row per
+    distinct value of a group), so neither the quartiles nor the whiskers
+    re-read the rows, and a hot group costs no more than its distinct values.
     """
-    values = _box_values(df, key, cols)
-    fences = _box_fences(values, key, whis)
-    joined = values.join(fences, ["measure", key])
+    counts = _value_counts(df, key, cols)
+    fences = _box_fences(counts, key, whis)
+    joined = counts.join(fences.drop("n"), ["measure", key])
     whisk = joined.groupBy("measure", key).agg(
         F.min(F.when(F.col("value") >= F.col("_lo_fence"), F.col("value"))).alias("_wl"),
         F.max(F.when(F.col("value") <= F.col("_hi_fence"), F.col("value"))).alias("_wh"),
-        F.count_if((F.col("value") < F.col("_lo_fence")) | (F.col("value") > F.col("_hi_fence"))).alias(
-            "num_outliers"
-        ),
+        F.sum(F.when(_outside(joined), F.col("n")).otherwise(F.lit(0))).alias("num_outliers"),
     )
     out = fences.join(whisk, ["measure", key])
     return out.select(
@@ -122,12 +136,12 @@ def box_outliers(df: DataFrame, key: str, cols: Sequence[str], whis: float = 1.5
     A value is beyond a whisker exactly when it is beyond the fence
     ``q1 - whis * IQR`` or ``q3 + whis * IQR``.
     """
-    values = _box_values(df, key, cols)
-    fences = _box_fences(values, key, whis)
-    outside = values.join(fences, ["measure", key]).filter(
-        (F.col("value") < F.col("_lo_fence")) | (F.col("value") > F.col("_hi_fence"))
+    counts = _value_counts(df, key, cols)
+    fences = _box_fences(counts, key, whis)
+    joined = counts.join(fences.drop("n"), ["measure", key])
+    return joined.filter(_outside(joined)).select(
+        "measure", key, "value", F.col("n").cast("bigint").alias("n")
     )
-    return outside.groupBy("measure", key, "value").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
 def group_mean_interval(

@@ -39,13 +39,16 @@ def dense_positions(
     partition_by: Sequence[str] = (),
     out: str = "position",
     num_partitions: int | None = None,
+    total_out: str | None = None,
 ) -> DataFrame:
     """Add ``out``: 1-based position of each row in ``order`` within its group.
 
     ``order`` must be a total order within each group (add a unique tiebreak);
     ascending sort keys put NULL first, as Spark does. The result equals
     ``row_number()`` over ``Window.partitionBy(*partition_by).orderBy(*order)``
-    without gathering a group into one task.
+    without gathering a group into one task. With ``total_out``, the group's
+    row count is added too, taken from the same per-partition run counts, so
+    no join on the group key alone (which a hot group would skew) is needed.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -68,11 +71,13 @@ def dense_positions(
     w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    whole = Window.partitionBy(*group_cols)
     offsets = runs.select(
         *group_cols,
         "_part",
         "_first",
         F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_offset"),
+        F.sum("_cnt").over(whole).alias("_group_rows"),
     )
     if partition_by:
         # NULL group keys must match too.
@@ -86,7 +91,10 @@ def dense_positions(
         # One offset row per partition: bounded by the partition count.
         joined = tagged.join(F.broadcast(offsets), on="_part", how="inner")
     pos = (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("bigint")
-    return joined.withColumn(out, pos).drop("_part", "_idx", "_first", "_offset")
+    result = joined.withColumn(out, pos)
+    if total_out:
+        result = result.withColumn(total_out, F.col("_group_rows").cast("bigint"))
+    return result.drop("_part", "_idx", "_first", "_offset", "_group_rows")
 
 
 def ntile_from_position(position: Column, total: Column, n: int) -> Column:
@@ -107,9 +115,10 @@ def ntile_global(
     df: DataFrame, order: Sequence[str | Column], n: int = 10, out: str = "bucket_number"
 ) -> DataFrame:
     """Equal-count buckets over the whole table, same result as ``ntile(n)``."""
-    ranked = dense_positions(df, order, out="_pos")
-    total = ranked.agg(F.count(F.lit(1)).alias("_total")).scalar()
-    return ranked.withColumn(out, ntile_from_position(F.col("_pos"), total, n)).drop("_pos")
+    ranked = dense_positions(df, order, out="_pos", total_out="_total")
+    return ranked.withColumn(out, ntile_from_position(F.col("_pos"), F.col("_total"), n)).drop(
+        "_pos", "_total"
+    )
 
 
 def ntile_within(
@@ -117,16 +126,11 @@ def ntile_within(
 ) -> DataFrame:
     """Equal-count buckets inside each group, same result as ``ntile(n)`` per group.
 
-    Positions come from :func:`dense_positions`, so a hot group is split over
-    many tasks; group sizes are a grouped count joined back.
+    Positions and group sizes come from :func:`dense_positions`, so a hot
+    group is split over many tasks.
     """
-    ranked = dense_positions(df, order, partition_by=keys, out="_pos")
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
-    cond = [ranked[k].eqNullSafe(sizes[k]) for k in keys]
-    joined = ranked.join(sizes, on=cond, how="inner")
-    for k in keys:
-        joined = joined.drop(sizes[k])
-    return joined.withColumn(out, ntile_from_position(F.col("_pos"), F.col("_total"), n)).drop(
+    ranked = dense_positions(df, order, partition_by=keys, out="_pos", total_out="_total")
+    return ranked.withColumn(out, ntile_from_position(F.col("_pos"), F.col("_total"), n)).drop(
         "_pos", "_total"
     )
 

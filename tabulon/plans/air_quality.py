@@ -8,7 +8,7 @@ aggregate. Nothing is imputed or de-duplicated unless a job says so.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.dates import strict_date
@@ -31,7 +31,7 @@ from tabulon.operators.distributions import (
     trend_by_period,
 )
 from tabulon.operators.profile import profile_categoricals, profile_columns
-from tabulon.operators.ranking import first_rows, top_per_group
+from tabulon.operators.ranking import dense_positions, first_rows, top_per_group
 from tabulon.operators.sketches import approx_quantiles
 from tabulon.operators.stats import (
     column_means,
@@ -268,14 +268,15 @@ def state_aqi_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_no2_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All states by mean NO2 AQI, highest first, with positions.
 
-    The window runs over the per-state aggregate (one row per state), not
-    over report rows.
+    Positions come from the distributed ranking over the per-state means, so
+    however many distinct state values the data holds, no single task has
+    to order them all.
     """
     means = _state_means(spark, data_dir)
-    w = Window.orderBy(F.desc_nulls_last("no2_aqi_mean"), F.asc("state"))
-    return means.select(
-        F.row_number().over(w).cast("int").alias("position"), "state", "no2_aqi_mean"
+    ranked = dense_positions(
+        means, [F.desc_nulls_last("no2_aqi_mean"), F.asc("state")], out="position"
     )
+    return ranked.select(F.col("position").cast("int").alias("position"), "state", "no2_aqi_mean")
 
 
 def top_polluting_states(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

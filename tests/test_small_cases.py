@@ -205,3 +205,11 @@ def test_scatter_grid_and_sorted_arrays(spark):
     assert cells == {(0, 0): 1, (1, 1): 2, (0, 1): 1}
     arr = spark.createDataFrame([([3, 1, None, 1],)], "a array<int>")
     assert sort_array_column(arr, "a").first()["a"] == [1, 1, 3, None]
+
+
+def test_duplicates_of_a_hot_row_are_spread_in_chunks(spark):
+    from tabulon.operators.clean import duplicate_rows as dups
+
+    df = spark.range(2500).select((F.col("id") % 2).alias("a")).union(spark.createDataFrame([(7,)], "a long"))
+    got = dups(df, copies_per_chunk=100).groupBy("a").count().orderBy("a").collect()
+    assert [(r["a"], r["count"]) for r in got] == [(0, 1249), (1, 1249)]
