@@ -1,7 +1,8 @@
 """Structured Streaming jobs over the raw tables.
 
-Each job reads its table as a file stream (``maxFilesPerTrigger`` files per
-micro-batch, so late files simply arrive in later batches), keeps its state
+Each job reads its table as a file stream (at most
+``spark.tabulon.stream.filesPerBatch`` new files per micro-batch, so late
+files simply arrive in later batches), keeps its state
 in Spark's state store under a checkpoint folder, and runs with the
 ``availableNow`` trigger: it processes everything that has arrived, in as
 many batches as that takes, and stops. Calling the job again resumes from
@@ -40,16 +41,20 @@ from tabulon.streaming.sinks import (
     write_batch,
 )
 
-# Files taken per micro-batch.
-FILES_PER_BATCH = 1
+# Session setting for the number of new files taken per micro-batch, and its
+# default: large enough that a table of many files is not read in thousands
+# of tiny batches, small enough to bound one batch's state updates.
+FILES_PER_BATCH_CONF = "spark.tabulon.stream.filesPerBatch"
+FILES_PER_BATCH = 1000
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` under ``data_dir`` as a file stream with its declared schema.
 
     The pattern matches the table whether it is one file or a folder of
     files; files added later are picked up by the next run.
     """
+    files_per_batch = int(spark.conf.get(FILES_PER_BATCH_CONF, str(FILES_PER_BATCH)))
     return (
         spark.readStream.schema(TABLES[name])
         .option("maxFilesPerTrigger", files_per_batch)

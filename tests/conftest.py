@@ -27,6 +27,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.tabulon.output.dir", str(scratch / "out"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        # One file per micro-batch, so stream tests see many small batches.
+        .config("spark.tabulon.stream.filesPerBatch", "1")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
