@@ -275,18 +275,21 @@ def review_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ combinations
 
 
-def _activity_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
+def _activity_per_business(spark: SparkSession, data_dir: str, with_details: bool = True) -> DataFrame:
     """One row per business id with any activity: review, tip and check-in counts.
 
     Each source is aggregated on its own (hash-partitioned by business id),
-    then the three are full-outer-joined on the same key.
+    then the three are full-outer-joined on the same key. ``with_details``
+    adds the mean review stars and the distinct tippers (the latter costs a
+    second aggregation of the tips).
     """
-    reviews = _reviews(spark, data_dir).groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("num_reviews"), F.avg("stars").alias("avg_review_stars")
-    )
-    tips = _tips(spark, data_dir).groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("num_tips"), F.count_distinct("user_id").alias("num_tippers")
-    )
+    review_aggs = [F.count(F.lit(1)).alias("num_reviews")]
+    tip_aggs = [F.count(F.lit(1)).alias("num_tips")]
+    if with_details:
+        review_aggs.append(F.avg("stars").alias("avg_review_stars"))
+        tip_aggs.append(F.count_distinct("user_id").alias("num_tippers"))
+    reviews = _reviews(spark, data_dir).groupBy("business_id").agg(*review_aggs)
+    tips = _tips(spark, data_dir).groupBy("business_id").agg(*tip_aggs)
     checkins = checkin_count_frame(_checkins(spark, data_dir))
     return (
         reviews.join(tips, "business_id", "full")
@@ -316,24 +319,26 @@ def state_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored state value: businesses, and the reviews, tips and check-ins
     of those businesses.
 
-    Activity is matched to distinct (business, state) pairs, so a business
-    listed twice in one state does not count its activity twice.
+    The business table is read once and grouped by (business, state): the
+    row counts give the number of businesses per state, and activity is
+    matched to each distinct pair, so a business listed twice in one state
+    does not count its activity twice.
     """
-    biz = _businesses(spark, data_dir)
-    num_biz = biz.groupBy("state").agg(F.count(F.lit(1)).alias("num_businesses"))
-    activity = _activity_per_business(spark, data_dir)
-    placed = biz.select("business_id", "state").distinct().join(activity, "business_id", "inner")
-    per_state = placed.groupBy(F.col("state").alias("_state")).agg(
+    pairs = _businesses(spark, data_dir).groupBy("business_id", "state").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    activity = _activity_per_business(spark, data_dir, with_details=False)
+    placed = pairs.join(activity, "business_id", "left")
+    per_state = placed.groupBy("state").agg(
+        F.sum("_rows").alias("num_businesses"),
         F.sum("num_reviews").alias("num_reviews"),
         F.sum("num_tips").alias("num_tips"),
         F.sum("num_checkin").alias("num_checkins"),
     )
-    out = num_biz.join(per_state, F.col("state").eqNullSafe(F.col("_state")), "left")
-    return out.select(
+    return per_state.select(
         "state",
-        F.col("num_businesses").cast("bigint").alias("num_businesses"),
         *[
             F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-            for c in ("num_reviews", "num_tips", "num_checkins")
+            for c in ("num_businesses", "num_reviews", "num_tips", "num_checkins")
         ],
     )
