@@ -15,7 +15,8 @@ idempotent and the pipeline exactly-once end to end.
 
 - Counting jobs keep running aggregates in the state store (update mode)
   and write only the groups a batch changed. The current result is the
-  newest version of each group (:func:`tabulon.streaming.sinks.latest`).
+  newest version of each group, read from a periodic snapshot plus the
+  batches after it (:func:`tabulon.streaming.sinks.current_table`).
 - Ingest jobs validate rows, drop repeats with streaming de-duplication
   (its state remembers every key seen, however late a copy arrives), and
   write accepted and quarantined rows in one pass.
@@ -34,7 +35,7 @@ from tabulon.sources.readers import table_file
 from tabulon.sources.schemas import AQI_COLUMNS, TABLES
 from tabulon.streaming.sinks import (
     batch_folders,
-    latest,
+    current_table,
     read_batches,
     run_available,
     stream_root,
@@ -73,7 +74,7 @@ def _upsert_job(
         write_batch(batch, updates, batch_id)
 
     run_available(aggregated, write, root, mode="update")
-    return latest(read_batches(spark, updates, aggregated.schema), keys)
+    return current_table(spark, root, aggregated.schema, keys)
 
 
 def tip_stream_business_counts(spark: SparkSession, data_dir: str) -> DataFrame:

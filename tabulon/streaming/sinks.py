@@ -13,6 +13,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tabulon.session import table_path
 
 BATCH_COL = "batch_id"
+SNAPSHOT_COL = "upto"
+
+# Session setting: after how many new update batches the current table of a
+# counting stream is compacted into a snapshot, and its default.
+COMPACT_EVERY_CONF = "spark.tabulon.stream.compactEvery"
+COMPACT_EVERY = 32
 
 
 def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -86,3 +92,37 @@ def latest(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COL)).alias("_v")
     )
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _read_snapshots(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    # An empty placeholder snapshot makes the folder exist before the first one.
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(os.path.join(folder, f"{SNAPSHOT_COL}=-1"))
+    stored = StructType([*schema.fields, StructField(SNAPSHOT_COL, LongType(), True)])
+    return spark.read.schema(stored).option("basePath", folder).parquet(folder)
+
+
+def current_table(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The current result of a counting stream: newest version of every key.
+
+    Reads the newest snapshot plus the update batches written after it, so a
+    read never goes back over the whole history. When more than
+    ``spark.tabulon.stream.compactEvery`` batches have accumulated since the
+    snapshot, the current table is written as a new snapshot (a
+    deterministic function of the batches it covers, so rewriting it after a
+    failure gives the same files).
+    """
+    updates_dir, _ = batch_folders(root)
+    snaps_dir = os.path.join(root, "snapshots")
+    every = int(spark.conf.get(COMPACT_EVERY_CONF, str(COMPACT_EVERY)))
+    snaps = _read_snapshots(spark, snaps_dir, schema)
+    upto = snaps.agg(F.max(SNAPSHOT_COL)).first()[0]
+    upto = -1 if upto is None else int(upto)
+    newer = read_batches(spark, updates_dir, schema).filter(F.col(BATCH_COL) > upto)
+    newest = newer.agg(F.max(BATCH_COL)).first()[0]
+    base = snaps.filter(F.col(SNAPSHOT_COL) == upto).withColumnRenamed(SNAPSHOT_COL, BATCH_COL)
+    current = latest(base.unionByName(newer), keys)
+    if newest is None or int(newest) - upto < every:
+        return current
+    target = os.path.join(snaps_dir, f"{SNAPSHOT_COL}={int(newest)}")
+    current.write.mode("overwrite").parquet(target)
+    return spark.read.schema(schema).parquet(target)

@@ -29,6 +29,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # One file per micro-batch, so stream tests see many small batches.
         .config("spark.tabulon.stream.filesPerBatch", "1")
+        # Compact counting streams often, so restarts also cross snapshots.
+        .config("spark.tabulon.stream.compactEvery", "2")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
