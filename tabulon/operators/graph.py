@@ -1,14 +1,16 @@
 """Friend-graph operators on edge DataFrames.
 
-Edges are ``(src, dst)`` string pairs. Nothing is collected: neighbour lists
-are joined, never gathered, except a member's own out-list, which is no
-longer than the single input row it came from. Joins on a vertex use
+Edges are ``(src, dst)`` string pairs. No edge set reaches the driver (only
+the bounded hot-key lists of the skew-safe joins): neighbour lists are
+joined, never gathered, except a member's own out-list, which is no longer
+than the single input row it came from. Joins on a vertex use
 :func:`tabulon.operators.skew.hot_key_join`, because a few popular members
 are listed by very many others.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,21 +70,25 @@ def two_hop_counts(direct: DataFrame) -> DataFrame:
     return per_u.filter(F.col("num_friends") > 0)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, held: list[DataFrame]) -> DataFrame:
     sym = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     mins = sym.groupBy("u").agg(F.min("v").alias("_minv"), F.count(F.lit(1)).alias("_deg"))
-    mins = mins.select("u", F.least("u", "_minv").alias("_m"), "_deg")
+    # Kept for the round: the hot-key check and the join read it once.
+    mins = mins.select("u", F.least("u", "_minv").alias("_m"), "_deg").persist(StorageLevel.MEMORY_AND_DISK)
+    held.append(mins)
     joined = hot_key_join(sym, mins.select("u", "_m"), "u", mins.select("u", "_deg"), "_deg")
     out = joined.filter(F.col("v") > F.col("u")).select(F.col("v").alias("x"), F.col("_m").alias("y"))
     return _normalise(out)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, held: list[DataFrame]) -> DataFrame:
     # Each edge keyed by its larger end, valued by its smaller end.
     oriented = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     mins = oriented.groupBy("u").agg(F.min("v").alias("_m"), F.count(F.lit(1)).alias("_deg"))
+    mins = mins.persist(StorageLevel.MEMORY_AND_DISK)
+    held.append(mins)
     joined = hot_key_join(oriented, mins.select("u", "_m"), "u", mins.select("u", "_deg"), "_deg")
     out = joined.select(F.col("v").alias("x"), F.col("_m").alias("y")).unionByName(
         mins.select(F.col("u").alias("x"), F.col("_m").alias("y"))
@@ -125,7 +131,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     current = _normalise(edges.select(F.col("src").alias("x"), F.col("dst").alias("y"))).checkpoint()
     seen = _fingerprint(current)
     for _ in range(MAX_COMPONENT_ROUNDS):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        held: list[DataFrame] = []
+        nxt = _small_star(_large_star(current, held), held).checkpoint()
+        for frame in held:
+            frame.unpersist()
         mark = _fingerprint(nxt)
         current = nxt
         if mark == seen:

@@ -5,8 +5,9 @@ of the rows makes one task do a third of the work. :func:`hot_key_join`
 salts only the hot keys:
 
 - *hot* keys are those holding more than ``1 / max_hot`` of the big side's
-  rows; there can be at most ``max_hot`` of them, so the table of hot keys has
-  a proven size bound and is broadcast to tag rows where they lie;
+  rows; there can be at most ``max_hot`` of them, so the list of hot keys
+  has a proven size bound; it is fetched once and tags rows where they lie,
+  as a literal set in the plan (no hot keys: a plain join);
 - a big-side row of a hot key gets a salt from a hash of the row, spreading
   that key over ``salts`` tasks; the small side's row for a hot key is
   copied once per salt (at most ``max_hot * salts`` extra rows);
@@ -55,16 +56,18 @@ def hot_key_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    # Bounded by construction: at most max_hot keys.
-    hot = F.broadcast(hot_keys(counts, key, count_col, max_hot).withColumn("_hot", F.lit(True)))
+    cols = [F.col(f"`{c}`") for c in big.columns + [c for c in small.columns if c != key]]
+    # At most max_hot keys by construction, so this small list is all that
+    # reaches the driver; it is then a literal in both sides' plans.
+    hot = [row[0] for row in hot_keys(counts, key, count_col, max_hot).collect()]
+    if not hot:
+        return big.join(small, key, how).select(*cols)
+    is_hot = F.col(f"`{key}`").isin(hot)
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
-    big_salted = (
-        big.join(hot, key, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-        .drop("_hot")
+    big_salted = big.withColumn(
+        "_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))
     )
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    small_salted = small.join(hot, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    small_salted = small.withColumn("_salt", F.explode(copies))
     joined = big_salted.join(small_salted, [key, "_salt"], how)
-    cols = big.columns + [c for c in small.columns if c != key]
-    return joined.select(*[F.col(f"`{c}`") for c in cols])
+    return joined.select(*cols)
