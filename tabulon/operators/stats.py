@@ -29,7 +29,7 @@ def group_stddev(df: DataFrame, keys: Sequence[str], col: str, alias: str | None
 
 def group_count(df: DataFrame, keys: Sequence[str], alias: str = "count") -> DataFrame:
     """Rows per group, repeats included."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias(alias))
 
 
 def group_count_distinct(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
@@ -39,7 +39,7 @@ def group_count_distinct(df: DataFrame, keys: Sequence[str], col: str, alias: st
     shuffled on both, then a count per key from partial counts, so a hot key
     is combined on the map side. A group whose values are all NULL gets 0.
     """
-    return df.groupBy(*keys).agg(F.count_distinct(col).alias(alias))
+    return df.groupBy(*keys).agg(F.count_distinct(col).cast("bigint").alias(alias))
 
 
 def group_means(df: DataFrame, keys: Sequence[str], cols: Sequence[str], suffix: str = "_mean") -> DataFrame:

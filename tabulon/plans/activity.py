@@ -16,7 +16,13 @@ from tabulon.functions.dates import try_timestamp_ntz
 from tabulon.functions.lists import clean_pieces, count_raw_pieces
 from tabulon.operators.ranking import dense_positions, ntile_global, ntile_within
 from tabulon.operators.sketches import approx_count_distinct_by, approx_percentiles
-from tabulon.operators.stats import merge_moments, moment_parts, percentiles
+from tabulon.operators.stats import (
+    group_count,
+    group_count_distinct,
+    merge_moments,
+    moment_parts,
+    percentiles,
+)
 from tabulon.sources.readers import read_table
 
 DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -78,9 +84,7 @@ def tip_counts_by_business_user(spark: SparkSession, data_dir: str) -> DataFrame
     The column is named ``num_user_tipped`` for compatibility with existing
     reports, although the value counts tips per pair.
     """
-    return _tips(spark, data_dir).groupBy("business_id", "user_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("num_user_tipped")
-    )
+    return group_count(_tips(spark, data_dir), ["business_id", "user_id"], "num_user_tipped")
 
 
 def business_tipper_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +93,12 @@ def business_tipper_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Planned as distinct (business, member) pairs, then partial counts per
     business, so a heavily tipped business is counted map-side.
     """
-    return _tips(spark, data_dir).groupBy("business_id").agg(
-        F.count_distinct("user_id").cast("bigint").alias("num_user_tipped")
-    )
+    return group_count_distinct(_tips(spark, data_dir), ["business_id"], "user_id", "num_user_tipped")
 
 
 def user_tipped_business_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct businesses each member tipped."""
-    return _tips(spark, data_dir).groupBy("user_id").agg(
-        F.count_distinct("business_id").cast("bigint").alias("num_businesses")
-    )
+    return group_count_distinct(_tips(spark, data_dir), ["user_id"], "business_id", "num_businesses")
 
 
 def approx_business_tipper_counts(spark: SparkSession, data_dir: str) -> DataFrame:
