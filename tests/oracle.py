@@ -41,15 +41,22 @@ def norm(v):
 
 
 def _sort_key(row):
-    out = []
+    """Exact parts first, then the floats at full precision.
+
+    Engines differ only in the last bits of a float, far less than the gap
+    between two genuinely different values, so both sides sort alike.
+    """
+    exact = []
+    floats = []
     for kind, v in row:
         if kind == 3:
-            out.append((kind, f"{v:.6g}"))
+            floats.append(v)
+            exact.append((kind, ""))
         elif kind == 5:
-            out.append((kind, repr(v)))
+            exact.append((kind, repr(v)))
         else:
-            out.append((kind, v))
-    return tuple(out)
+            exact.append((kind, v))
+    return (tuple(exact), tuple(floats))
 
 
 def _close(a, b) -> bool:
