@@ -115,7 +115,13 @@ def review_stars_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = reviews.filter(F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0)).withColumn(
         "label", F.col("stars") - F.lit(1.0)
     )
-    model = fit_star_model(labelled.filter(~F.col("is_holdout")))
+    train = labelled.filter(~F.col("is_holdout"))
+    if train.isEmpty():
+        # Nothing to learn from: every prediction is unknown.
+        return reviews.select(
+            "review_id", "stars", F.lit(None).cast("double").alias("predicted_stars"), "is_holdout"
+        )
+    model = fit_star_model(train)
     scored = model.transform(reviews)
     return scored.select(
         "review_id",
