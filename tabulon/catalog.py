@@ -63,6 +63,7 @@ JOBS: dict[str, Job] = {
     "state_activity_summary": activity.state_activity_summary,
     "review_star_stats_by_state": activity.review_star_stats_by_state,
     "state_star_stats": activity.state_star_stats,
+    "state_code_star_stats": activity.state_code_star_stats,
     "tip_counts_by_business_user": activity.tip_counts_by_business_user,
     "business_tipper_counts": activity.business_tipper_counts,
     "user_tipped_business_counts": activity.user_tipped_business_counts,

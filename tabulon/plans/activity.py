@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.dates import try_timestamp_ntz
-from tabulon.functions.lists import clean_pieces, count_raw_pieces
+from tabulon.functions.lists import clean_pieces, count_raw_pieces, strip_space
 from tabulon.operators.ranking import dense_positions, ntile_global, ntile_within
 from tabulon.operators.sketches import approx_count_distinct_by, approx_percentiles
 from tabulon.operators.stats import (
@@ -58,6 +58,24 @@ def state_star_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def state_code_star_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business star statistics per normalised state code.
+
+    The stored state is trimmed of surrounding white space and upper-cased,
+    so ``'AZ'``, ``' az'`` and ``'AZ '`` form one group; ``num_spellings``
+    counts the distinct stored values merged into it. NULL stays a group.
+    """
+    biz = _businesses(spark, data_dir).select(
+        F.upper(strip_space("state")).alias("state_code"), "state", "stars"
+    )
+    return biz.groupBy("state_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("num_businesses"),
+        F.count_distinct("state").cast("bigint").alias("num_spellings"),
+        F.avg("stars").cast("double").alias("avg_stars"),
+        F.stddev_samp("stars").cast("double").alias("stddev_stars"),
+    )
+
+
 def review_star_stats_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and sample deviation of review stars per business state.
 
