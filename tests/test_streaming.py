@@ -80,3 +80,17 @@ def test_checkin_stream_matches_batch_job(spark, data_root):
     got = sorted(tuple(r) for r in jobs.checkin_stream_counts(spark, d).collect())
     want = sorted(tuple(r) for r in activity.checkin_counts(spark, d).collect())
     assert got == want
+
+
+def test_replayed_batch_replaces_its_folder(spark, tmp_path):
+    from tabulon.streaming.sinks import current_table, write_batch
+
+    root = str(tmp_path / "job")
+    updates = os.path.join(root, "batches")
+    first = spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long")
+    write_batch(first, updates, 0)
+    write_batch(first, updates, 0)  # the same batch again, as after a failure
+    second = spark.createDataFrame([("a", 3)], "k string, n long")
+    write_batch(second, updates, 1)
+    got = sorted(tuple(r) for r in current_table(spark, root, first.schema, ["k"]).collect())
+    assert got == [("a", 3), ("b", 1)]
