@@ -85,7 +85,7 @@ def star_model_pipeline(num_features: int = 1 << 16) -> Pipeline:
                 featuresCol="features",
                 labelCol="label",
                 family="multinomial",
-                maxIter=25,
+                maxIter=15,
                 regParam=0.3,
                 elasticNetParam=0.0,
             ),
