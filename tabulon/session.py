@@ -17,7 +17,7 @@ OUTPUT_CONF = "spark.tabulon.output.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.conf.get("spark.master", "").startswith("local")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,8 +29,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     not survive the loss of an executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
@@ -38,11 +36,22 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="tabulon-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    # DataFrame.checkpoint writes to the context's folder; point it at the
+    # shared one (a session without a local context manages this itself).
+    context = spark.sparkContext if _has_context(spark) else None
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
+def _has_context(spark: SparkSession) -> bool:
+    try:
+        spark.sparkContext
+    except Exception:
+        return False
+    return True
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for tables the jobs write (ingested tables, stream sinks).
 
