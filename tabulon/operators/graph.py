@@ -105,12 +105,19 @@ def _normalise(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.pmod(F.xxhash64("a", "b"), F.lit(1 << 31))).alias("h"),
-    ).first()
-    return int(row["n"]), int(row["h"] or 0)
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component of ``edges`` is a star around its smallest vertex.
+
+    With edges stored as ``(a, b)``, ``a < b``, that holds exactly when no
+    vertex is the larger end of two edges and no vertex is both a smaller
+    and a larger end. One aggregate per vertex and one global check.
+    """
+    ends = edges.select(F.col("a").alias("v"), F.lit(1).alias("_lo"), F.lit(0).alias("_hi")).unionByName(
+        edges.select(F.col("b").alias("v"), F.lit(0).alias("_lo"), F.lit(1).alias("_hi"))
+    )
+    per_vertex = ends.groupBy("v").agg(F.sum("_lo").alias("_lo"), F.sum("_hi").alias("_hi"))
+    bad = per_vertex.filter((F.col("_hi") > 1) | ((F.col("_hi") > 0) & (F.col("_lo") > 0)))
+    return bad.isEmpty()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -122,28 +129,25 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond", 2014): each round is a
     few aggregates and joins, and the edge set is checkpointed to the shared
     checkpoint folder after every round so lineage stays short and a lost
-    executor only repeats the current round. At the fixed point every
-    component is a star around its smallest vertex.
+    executor only repeats the current round. The rounds stop exactly when
+    every component is a star around its smallest vertex, which the
+    algorithm reaches; each vertex's label is then its star's centre.
 
     Output: ``id``, ``component_id`` and ``component_size``.
     """
     checkpoint_root(vertices.sparkSession)
     current = _normalise(edges.select(F.col("src").alias("x"), F.col("dst").alias("y"))).checkpoint()
-    seen = _fingerprint(current)
-    for _ in range(MAX_COMPONENT_ROUNDS):
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds == MAX_COMPONENT_ROUNDS:
+            raise RuntimeError("connected components did not converge")
         held: list[DataFrame] = []
-        nxt = _small_star(_large_star(current, held), held).checkpoint()
+        current = _small_star(_large_star(current, held), held).checkpoint()
         for frame in held:
             frame.unpersist()
-        mark = _fingerprint(nxt)
-        current = nxt
-        if mark == seen:
-            break
-        seen = mark
-    else:
-        raise RuntimeError("connected components did not converge")
-    # At the fixed point each non-centre vertex has exactly its centre as
-    # its smaller neighbour.
+        rounds += 1
+    # In a star forest each non-centre vertex has exactly one edge, to its
+    # centre.
     centre = current.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("_c"))
     labelled = vertices.join(centre, "id", "left").select(
         "id", F.coalesce(F.least("_c", "id"), F.col("id")).alias("component_id")

@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from tabulon.plans import friends
 
@@ -24,8 +25,9 @@ def _members_and_edges(data_dir):
     return members, out
 
 
-def test_components_match_union_find(spark, data_root):
-    d = os.path.join(data_root, "odd")
+@pytest.mark.parametrize("sample", ["odd", "sf0.01"])
+def test_components_match_union_find(spark, data_root, sample):
+    d = os.path.join(data_root, sample)
     members, out = _members_and_edges(d)
     parent = {m: m for m in members}
 
