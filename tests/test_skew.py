@@ -24,3 +24,31 @@ def test_hot_key_join_equals_plain_join(spark, how):
     plain = big.join(small, "k", how).select("k", "v", "w")
     assert ours.columns == ["k", "v", "w"]
     assert ours.exceptAll(plain).count() == 0 and plain.exceptAll(ours).count() == 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["friend_lister_means", "friend_ratings", "user_friend_means", "two_hop_friend_counts", "mutual_friend_pairs"],
+)
+def test_friend_jobs_with_one_member_in_a_third_of_all_lists(spark, data_root, tmp_path, job):
+    import os
+
+    from tabulon.catalog import JOBS
+    from tabulon.plans.common import reference_sql
+    from tests.oracle import compare_job
+
+    src = os.path.join(data_root, "odd")
+    members = spark.read.parquet(os.path.join(src, "reviewers.parquet"))
+    hot = members.orderBy("user_id").first()["user_id"]
+    # Every third member also lists one chosen member, many times over, so
+    # that member's edges outnumber all others put together.
+    skewed = members.withColumn(
+        "friends",
+        F.when(
+            F.xxhash64("user_id") % 3 == 0,
+            F.concat_ws(", ", F.coalesce("friends", F.lit("None")), F.array_join(F.array_repeat(F.lit(hot), 40), ", ")),
+        ).otherwise(F.col("friends")),
+    )
+    d = str(tmp_path)
+    skewed.write.parquet(os.path.join(d, "reviewers.parquet"))
+    compare_job(spark, JOBS[job], job, d, reference_sql(job))
