@@ -52,3 +52,44 @@ def test_friend_jobs_with_one_member_in_a_third_of_all_lists(spark, data_root, t
     d = str(tmp_path)
     skewed.write.parquet(os.path.join(d, "reviewers.parquet"))
     compare_job(spark, JOBS[job], job, d, reference_sql(job))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "business_activity_profile",
+        "state_activity_summary",
+        "review_star_stats_by_state",
+        "business_tipper_counts",
+        "checkin_buckets_by_state",
+        "checkin_buckets_global",
+        "checkin_sorted_positions",
+    ],
+)
+def test_activity_jobs_with_one_hot_business_and_state(spark, data_root, tmp_path, job):
+    import os
+
+    from tabulon.catalog import JOBS
+    from tabulon.plans.common import reference_sql
+    from tests.oracle import compare_job
+
+    src = os.path.join(data_root, "odd")
+
+    def table(name):
+        return spark.read.parquet(os.path.join(src, f"{name}.parquet"))
+
+    businesses = table("businesses")
+    hot = businesses.orderBy("business_id").first()["business_id"]
+    # Half the listings move to one state; every tip and review is also sent
+    # a second time for one business, which then holds over half of them.
+    businesses = businesses.withColumn(
+        "state", F.when(F.xxhash64("business_id") % 2 == 0, F.lit("HOT")).otherwise(F.col("state"))
+    )
+    tips = table("tips").unionByName(table("tips").withColumn("business_id", F.lit(hot)))
+    reviews = table("reviews").unionByName(
+        table("reviews").withColumn("business_id", F.lit(hot)).withColumn("review_id", F.concat(F.lit("x"), "review_id"))
+    )
+    d = str(tmp_path)
+    for name, df in {"businesses": businesses, "tips": tips, "reviews": reviews, "checkins": table("checkins")}.items():
+        df.write.parquet(os.path.join(d, f"{name}.parquet"))
+    compare_job(spark, JOBS[job], job, d, reference_sql(job))
