@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.operators.skew import hot_key_join
+from tabulon.operators.skew import hot_key_join, sampled_counts
 from tabulon.session import checkpoint_root
 
 # Upper bound on large-star/small-star rounds; the algorithm needs
@@ -26,10 +26,10 @@ MAX_COMPONENT_ROUNDS = 200
 def attach_by_vertex(edges: DataFrame, side: DataFrame, vertex_col: str, how: str = "inner") -> DataFrame:
     """Join ``side`` (one row per vertex, key ``vertex_col``) onto ``edges``.
 
-    Edge counts per vertex pick the hot vertices; see ``hot_key_join``.
+    Edge counts per vertex in a sample of the edges pick the hot vertices;
+    see ``hot_key_join``.
     """
-    counts = edges.groupBy(vertex_col).agg(F.count(F.lit(1)).alias("_deg"))
-    return hot_key_join(edges, side, vertex_col, counts, "_deg", how)
+    return hot_key_join(edges, side, vertex_col, sampled_counts(edges, vertex_col), "n", how)
 
 
 def mutual_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

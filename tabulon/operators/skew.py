@@ -38,6 +38,20 @@ def hot_keys(counts: DataFrame, key: str, count_col: str, max_hot: int = DEFAULT
     return counts.filter(F.col(count_col) * F.lit(max_hot) > total).select(key)
 
 
+# Share of the big side sampled to find hot keys when no per-key counts are
+# at hand; a key holding a large share of the rows shows up in any sample.
+DEFAULT_SAMPLE = 0.01
+
+
+def sampled_counts(big: DataFrame, key: str, fraction: float = DEFAULT_SAMPLE, seed: int = 17) -> DataFrame:
+    """Per-key row counts over a fixed-seed sample of ``big``, as ``n``.
+
+    Enough to find hot keys for :func:`hot_key_join` (which keys get salted
+    never changes the join's result) without aggregating the whole table.
+    """
+    return big.sample(fraction=fraction, seed=seed).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
+
 def hot_key_join(
     big: DataFrame,
     small: DataFrame,
