@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tabulon.plans import activity, air_quality
 
 
-def test_distinct_tippers_within_bound(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_distinct_tippers_within_bound(spark, data_root, sample):
+    d = os.path.join(data_root, sample)
     exact = {r[0]: r[1] for r in activity.business_tipper_counts(spark, d).collect()}
     est = {r[0]: r[1] for r in activity.approx_business_tipper_counts(spark, d).collect()}
     assert exact.keys() == est.keys()
@@ -26,8 +29,9 @@ def _rank_ok(values, v, q, slack=0.01):
     return v in values and below <= (q + slack) * n and above <= (1 - q + slack) * n
 
 
-def test_approx_deciles_rank_error(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_approx_deciles_rank_error(spark, data_root, sample):
+    d = os.path.join(data_root, sample)
     counts = [r["num_checkin"] for r in activity.checkin_counts(spark, d).collect()]
     row = activity.approx_checkin_deciles(spark, d).first()
     for k in range(1, 10):

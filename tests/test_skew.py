@@ -93,3 +93,26 @@ def test_activity_jobs_with_one_hot_business_and_state(spark, data_root, tmp_pat
     for name, df in {"businesses": businesses, "tips": tips, "reviews": reviews, "checkins": table("checkins")}.items():
         df.write.parquet(os.path.join(d, f"{name}.parquet"))
     compare_job(spark, JOBS[job], job, d, reference_sql(job))
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["state_no2_ranking", "top_polluting_states", "aqi_box_by_year", "aqi_box_outliers_by_year", "state_mean_interval", "air_quality_duplicates"],
+)
+def test_air_quality_jobs_with_one_hot_state_year_and_row(spark, data_root, tmp_path, job):
+    import os
+
+    from tabulon.catalog import JOBS
+    from tabulon.plans.common import reference_sql
+    from tests.oracle import compare_job
+
+    reports = spark.read.parquet(os.path.join(data_root, "odd", "air_quality.parquet"))
+    # Half the reports move to one state and one year, and one whole report
+    # is repeated 3000 times.
+    moved = reports.withColumn(
+        "state", F.when(F.xxhash64("address", "date") % 2 == 0, F.lit("Hotland")).otherwise(F.col("state"))
+    ).withColumn("year", F.when(F.xxhash64("date") % 2 == 0, F.lit(2010)).otherwise(F.col("year")))
+    repeated = moved.limit(1).withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(3000)))).drop("_k")
+    d = str(tmp_path)
+    moved.unionByName(repeated).write.parquet(os.path.join(d, "air_quality.parquet"))
+    compare_job(spark, JOBS[job], job, d, reference_sql(job))
