@@ -193,11 +193,12 @@ def linear_fit(df: DataFrame, y: str, x: str) -> DataFrame:
 
 
 def moment_parts(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Per group: ``_n`` (rows), ``_k`` (non-null values), ``_mean`` and ``_m2``.
+    """Per group: ``_n`` (rows), ``_k`` (non-null values), ``_mean``, ``_m2``,
+    ``_min`` and ``_max``.
 
     ``_m2`` is the sum of squared deviations from the group mean. These parts
-    merge exactly with :func:`merge_moments`, so a large table can be reduced
-    to one row per fine key before it is joined and grouped more coarsely.
+    merge with :func:`merge_moments`, so a large table can be reduced to one
+    row per fine key before it is joined and grouped more coarsely.
     """
     c = quoted(col)
     return df.groupBy(*keys).agg(
@@ -205,6 +206,8 @@ def moment_parts(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
         F.count(c).alias("_k"),
         F.avg(c).alias("_mean"),
         (F.var_pop(c) * F.count(c)).alias("_m2"),
+        F.min(c).alias("_min"),
+        F.max(c).alias("_max"),
     )
 
 
@@ -212,34 +215,36 @@ def merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge :func:`moment_parts` rows per ``keys`` into rows, mean and deviation.
 
     Output: ``keys``, ``num_rows``, ``mean`` and ``stddev`` (sample deviation,
-    NULL below two values). Uses the exact pairwise merge
-    ``M2 = sum(m2_i) + sum(k_i * (mean_i - mean)^2)``, which needs the merged
-    mean first: a grouped sum, joined back to the parts on ``keys``. A NULL
-    key is a group of its own.
+    NULL below two values, exactly 0.0 when all values are equal). One
+    aggregate, with no join back on ``keys`` (which a hot key would skew):
+
+    ``M2 = sum(m2_i) + sum(k_i * mean_i^2) - (sum(k_i * mean_i))^2 / K``.
+
+    The second part is the spread of the part means, whose magnitude is
+    bounded by the value range, so the subtraction keeps full relative
+    precision unless the part means are all but equal; the within-part sums
+    come from Spark's stable variance. A NULL key is a group of its own.
     """
-    first = parts.groupBy(*keys).agg(
+    k = F.col("_k")
+    mean = F.col("_mean")
+    merged = parts.groupBy(*keys).agg(
         F.sum("_n").alias("num_rows"),
-        F.sum("_k").alias("_kk"),
-        F.try_divide(F.sum(F.col("_k") * F.col("_mean")), F.sum("_k")).alias("mean"),
-        F.count(F.lit(1)).alias("_parts"),
+        F.sum(k).alias("_kk"),
+        F.sum(k * mean).alias("_s1"),
+        F.sum(k * mean * mean).alias("_s2"),
+        F.sum(F.coalesce(F.col("_m2"), F.lit(0.0))).alias("_w"),
+        F.min("_min").alias("_lo"),
+        F.max("_max").alias("_hi"),
     )
-    gkeys = [f"_g{i}" for i in range(len(keys))]
-    means = first.select(*[F.col(k).alias(g) for k, g in zip(keys, gkeys)], F.col("mean").alias("_gmean"))
-    cond = [F.col(k).eqNullSafe(F.col(g)) for k, g in zip(keys, gkeys)]
-    joined = parts.join(means, cond, "inner")
-    second = joined.groupBy(*gkeys).agg(
-        F.sum(
-            F.coalesce(F.col("_m2"), F.lit(0.0))
-            + F.col("_k") * F.pow(F.coalesce(F.col("_mean") - F.col("_gmean"), F.lit(0.0)), 2)
-        ).alias("_M2")
+    between = F.greatest(F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_kk"), F.lit(0.0))
+    m2 = F.col("_w") + between
+    stddev = F.when(
+        F.col("_kk") >= 2,
+        F.when(F.col("_lo") == F.col("_hi"), F.lit(0.0)).otherwise(F.sqrt(m2 / (F.col("_kk") - 1))),
     )
-    cond2 = [F.col(k).eqNullSafe(F.col(g)) for k, g in zip(keys, gkeys)]
-    out = first.join(second, cond2, "inner")
-    return out.select(
+    return merged.select(
         *keys,
         F.col("num_rows").cast("bigint").alias("num_rows"),
-        F.col("mean").cast("double").alias("mean"),
-        F.when(F.col("_kk") >= 2, F.sqrt(F.greatest(F.col("_M2"), F.lit(0.0)) / (F.col("_kk") - 1)))
-        .cast("double")
-        .alias("stddev"),
+        F.try_divide(F.col("_s1"), F.col("_kk")).cast("double").alias("mean"),
+        stddev.cast("double").alias("stddev"),
     )

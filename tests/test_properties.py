@@ -58,3 +58,25 @@ def test_correlation_matrix_is_symmetric(spark, data):
         assert v == r[(b, a)]
         if v is not None:
             assert -1.0 - 1e-9 <= v <= 1.0 + 1e-9
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 4), st.one_of(st.none(), st.sampled_from([1.0, 1.5, 2.0, 4.0, 5.0]))), min_size=1, max_size=50))
+def test_merged_moments_equal_direct_statistics(spark, data):
+    import math
+
+    from tabulon.operators.stats import merge_moments, moment_parts
+
+    df = spark.createDataFrame(data, "g int, part int, x double")
+    merged = merge_moments(moment_parts(df, ["g", "part"], "x").drop("part"), ["g"])
+    got = {r["g"]: (r["num_rows"], r["mean"], r["stddev"]) for r in merged.collect()}
+    want = {
+        r["g"]: (r["n"], r["m"], r["s"])
+        for r in df.groupBy("g").agg(F.count("*").alias("n"), F.avg("x").alias("m"), F.stddev_samp("x").alias("s")).collect()
+    }
+    assert got.keys() == want.keys()
+    for g, (n, m, sd) in want.items():
+        gn, gm, gsd = got[g]
+        assert gn == n
+        for a, b in ((gm, m), (gsd, sd)):
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
