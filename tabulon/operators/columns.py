@@ -11,6 +11,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.operators.skew import hot_key_join, sampled_counts
+
 
 def quoted(name: str) -> Column:
     """Column by exact name, even with spaces, dots or parentheses."""
@@ -58,9 +60,13 @@ def remove_rows(df: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataF
     """Rows of ``df`` whose ``key`` does not occur in ``unwanted`` (anti join).
 
     Deleting by an explicit key replaces deleting by row label; NULL keys
-    never match, so such rows stay.
+    never match, so such rows stay. With a single key column the anti join
+    is skew-safe (see :func:`tabulon.operators.skew.hot_key_join`).
     """
-    return df.join(unwanted.select(*[quoted(k) for k in key]).distinct(), list(key), "left_anti")
+    keys = unwanted.select(*[quoted(k) for k in key]).distinct()
+    if len(key) == 1:
+        return hot_key_join(df, keys, key[0], sampled_counts(df, key[0]), "n", "left_anti")
+    return df.join(keys, list(key), "left_anti")
 
 
 def drop_nulls_in(df: DataFrame, subset: Sequence[str]) -> DataFrame:

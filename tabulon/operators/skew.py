@@ -64,13 +64,15 @@ def hot_key_join(
 ) -> DataFrame:
     """Join ``big`` to ``small`` (one row per ``key``) on ``key``, skew-safe.
 
-    ``counts`` gives the number of ``big`` rows per key. ``how`` is ``inner``
-    or ``left``; NULL keys never match, as in a plain equi-join. Output
-    columns: ``big``'s, then ``small``'s without the key.
+    ``counts`` gives the number of ``big`` rows per key. ``how`` is
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``; NULL keys never
+    match, as in a plain equi-join. Output columns: ``big``'s, then (for
+    ``inner`` and ``left``) ``small``'s without the key.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("how must be 'inner' or 'left'")
-    cols = [F.col(f"`{c}`") for c in big.columns + [c for c in small.columns if c != key]]
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("how must be 'inner', 'left', 'left_semi' or 'left_anti'")
+    keep = big.columns if how in ("left_semi", "left_anti") else big.columns + [c for c in small.columns if c != key]
+    cols = [F.col(f"`{c}`") for c in keep]
     # At most max_hot keys by construction, so this small list is all that
     # reaches the driver; it is then a literal in both sides' plans.
     hot = [row[0] for row in hot_keys(counts, key, count_col, max_hot).collect()]

@@ -116,3 +116,17 @@ def test_air_quality_jobs_with_one_hot_state_year_and_row(spark, data_root, tmp_
     d = str(tmp_path)
     moved.unionByName(repeated).write.parquet(os.path.join(d, "air_quality.parquet"))
     compare_job(spark, JOBS[job], job, d, reference_sql(job))
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_hot_key_semi_and_anti_joins(spark, how):
+    big = spark.range(2000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 30).cast("string"))).alias("k"),
+        F.col("id").alias("v"),
+    )
+    small = spark.createDataFrame([("hot",), ("k1",), ("k2",)], "k string")
+    counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    ours = hot_key_join(big, small, "k", counts, "n", how, max_hot=4, salts=8)
+    plain = big.join(small, "k", how)
+    assert ours.columns == ["k", "v"]
+    assert ours.exceptAll(plain).count() == 0 and plain.exceptAll(ours).count() == 0
