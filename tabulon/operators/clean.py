@@ -103,8 +103,9 @@ def rows_above_quantile(
 ) -> DataFrame:
     """One row per (input row, column) whose value is strictly above the column's quantile.
 
-    Output columns: the column's name (or ``names``), ``threshold``, the value
-    as ``aqi``-style ``value`` column, and ``keep``.
+    Output columns: ``keep``, then ``name_col`` (the column's name, or its
+    entry in ``names``), ``threshold`` and ``value``. All thresholds come
+    from one aggregate; NULL values never qualify.
     """
     thresholds = _scalar_struct(upper_quantile_thresholds(df, cols, q))
     labels = list(names) if names is not None else list(cols)
