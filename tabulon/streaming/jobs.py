@@ -26,10 +26,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabulon.functions.dates import try_date, try_timestamp_ntz
 from tabulon.functions.lists import count_raw_pieces
-from tabulon.operators.validate import QUARANTINED, STATUS_COL, VALID, tag_rows
+from tabulon.operators.validate import QUARANTINED, REASON_COL, STATUS_COL, VALID, tag_rows
 from tabulon.plans.ingest import MEASUREMENT_TABLE, REVIEW_TABLE, measurement_rules, review_rules
 from tabulon.sources.readers import table_file
 from tabulon.sources.schemas import AQI_COLUMNS, TABLES
@@ -158,3 +159,19 @@ def review_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col(STATUS_COL) == VALID, F.concat(F.lit("valid:"), F.col("review_id"))
     ).otherwise(F.concat(F.lit(f"{QUARANTINED}:"), row_hash))
     return _ingest_job(spark, data_dir, "review_stream_ingest", tagged, key, REVIEW_TABLE)
+
+
+def stream_quarantine(spark: SparkSession, job: str, data_dir: str) -> DataFrame:
+    """Rows an ingest stream (``job``) rejected so far, with their ``reason``.
+
+    ``job`` is ``air_quality_stream_ingest`` or ``review_stream_ingest``;
+    ``data_dir`` is the input the job was run on.
+    """
+    schemas = {"air_quality_stream_ingest": MEASUREMENT_TABLE, "review_stream_ingest": REVIEW_TABLE}
+    table = schemas[job]
+    batches, _ = batch_folders(stream_root(spark, job, data_dir))
+    stored_schema = StructType(
+        [*table.fields, StructField(REASON_COL, StringType(), True), StructField(STATUS_COL, StringType(), True)]
+    )
+    stored = read_batches(spark, batches, stored_schema, STATUS_COL)
+    return stored.filter(F.col(STATUS_COL) == QUARANTINED).select(*table.fieldNames(), REASON_COL)

@@ -94,3 +94,19 @@ def test_replayed_batch_replaces_its_folder(spark, tmp_path):
     write_batch(second, updates, 1)
     got = sorted(tuple(r) for r in current_table(spark, root, first.schema, ["k"]).collect())
     assert got == [("a", 3), ("b", 1)]
+
+
+def test_stream_quarantine_keeps_rejected_reviews(spark, tmp_path):
+    from tests.tables import write_tables
+
+    # Made-up reviews: one good, one with half a star, one without a time.
+    rows = [
+        {"review_id": "r1", "user_id": "u", "business_id": "b", "stars": 4.0, "date": "2020-01-02 03:04:05"},
+        {"review_id": "r2", "user_id": "u", "business_id": "b", "stars": 4.5, "date": "2020-01-02 03:04:05"},
+        {"review_id": "r3", "user_id": "u", "business_id": "b", "stars": 2.0, "date": None},
+    ]
+    d = write_tables(spark, str(tmp_path / "data"), {"reviews": rows})
+    assert [r["review_id"] for r in jobs.review_stream_ingest(spark, d).collect()] == ["r1"]
+    bad = {r["review_id"]: r["reason"] for r in jobs.stream_quarantine(spark, "review_stream_ingest", d).collect()}
+    assert set(bad) == {"r2", "r3"}
+    assert "stars" in bad["r2"] and "date" in bad["r3"]
