@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators.ranking import dense_positions
+from tabulon.operators.skew import hot_key_join
 from tabulon.session import checkpoint_root
 from tabulon.sources.readers import table_file
 
@@ -118,7 +119,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, cap: float = 3.0) -> DataFr
     goals = capped_targets(weights, cap).select(
         key.alias("key"), "source_size", "target", F.ceil(F.col("n_docs") / BLOCK_DOCS).alias("blocks"), rate.alias("rate")
     )
-    flying = docs.select("doc_id", "source", "size", key.alias("key")).join(goals, "key").select(
+    # One source may hold much of the corpus, so its rows are spread for the join.
+    counts = weights.select(key.alias("key"), "n_docs")
+    flying = hot_key_join(docs.select("doc_id", "source", "size", key.alias("key")), goals, "key", counts, "n_docs").select(
         "*", F.floor("rate").alias("whole"), (F.col("rate") - F.floor("rate")).alias("prob"),
         F.xxhash64("doc_id", F.lit("mix")).alias("order"),
     )
