@@ -8,6 +8,8 @@ catalog lets tools and tests run a job by name, as in
 from __future__ import annotations
 
 from collections.abc import Callable
+from inspect import isfunction, signature
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,90 +18,24 @@ from tabulon.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+# Tables that jobs share; they take the same arguments but aren't jobs.
+SHARED = {"raw", "trimmed", "complete_trimmed"}
+
+
+def _jobs_of(module: ModuleType) -> dict[str, Job]:
+    found = {}
+    for name, job in vars(module).items():
+        if isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_") and name not in SHARED:
+            # Further arguments of a job have defaults.
+            needed = [p.name for p in signature(job).parameters.values() if p.default is p.empty]
+            if needed == ["spark", "data_dir"]:
+                found[name] = job
+    return found
+
+
+# Every public function of (spark, data_dir) in these modules is a job.
 JOBS: dict[str, Job] = {
-    # air quality: load, profile, clean
-    "ingest_air_quality": ingest.ingest_air_quality,
-    "air_quality_profile": air_quality.air_quality_profile,
-    "air_quality_categorical_profile": air_quality.air_quality_categorical_profile,
-    "measurement_column_means": air_quality.measurement_column_means,
-    "impute_place_modes": air_quality.impute_place_modes,
-    "impute_calendar_means": air_quality.impute_calendar_means,
-    "air_quality_duplicates": air_quality.air_quality_duplicates,
-    "air_quality_dedup": air_quality.air_quality_dedup,
-    "aqi_upper_quantiles": air_quality.aqi_upper_quantiles,
-    "aqi_outlier_rows": air_quality.aqi_outlier_rows,
-    "aqi_trim_outliers": air_quality.aqi_trim_outliers,
-    "clean_measurements": air_quality.clean_measurements,
-    "parse_measurement_dates": air_quality.parse_measurement_dates,
-    "pollutant_frames": air_quality.pollutant_frames,
-    # air quality: distributions, correlation, rankings, trends
-    "aqi_histograms": air_quality.aqi_histograms,
-    "o3_mean_histogram": air_quality.o3_mean_histogram,
-    "aqi_box_by_year": air_quality.aqi_box_by_year,
-    "aqi_box_outliers_by_year": air_quality.aqi_box_outliers_by_year,
-    "state_mean_interval": air_quality.state_mean_interval,
-    "aqi_correlation_matrix": air_quality.aqi_correlation_matrix,
-    "co_no2_scatter": air_quality.co_no2_scatter,
-    "aqi_shares": air_quality.aqi_shares,
-    "aqi_trend_by_year": air_quality.aqi_trend_by_year,
-    "state_aqi_means": air_quality.state_aqi_means,
-    "state_no2_ranking": air_quality.state_no2_ranking,
-    "top_polluting_states": air_quality.top_polluting_states,
-    "yearly_aqi_resample": air_quality.yearly_aqi_resample,
-    "first_measurements": air_quality.first_measurements,
-    "state_year_aqi_means": air_quality.state_year_aqi_means,
-    "monthly_aqi_profile": air_quality.monthly_aqi_profile,
-    "distinct_place_counts": air_quality.distinct_place_counts,
-    "no2_co_linear_fit": air_quality.no2_co_linear_fit,
-    "approx_aqi_upper_quantiles": air_quality.approx_aqi_upper_quantiles,
-    # review site: ingest
-    "ingest_businesses": ingest.ingest_businesses,
-    "ingest_reviewers": ingest.ingest_reviewers,
-    "ingest_tips": ingest.ingest_tips,
-    "ingest_checkins": ingest.ingest_checkins,
-    "ingest_reviews": ingest.ingest_reviews,
-    # review site: ratings, tips, check-ins
-    "business_activity_profile": activity.business_activity_profile,
-    "state_activity_summary": activity.state_activity_summary,
-    "review_star_stats_by_state": activity.review_star_stats_by_state,
-    "state_star_stats": activity.state_star_stats,
-    "state_code_star_stats": activity.state_code_star_stats,
-    "tip_counts_by_business_user": activity.tip_counts_by_business_user,
-    "business_tipper_counts": activity.business_tipper_counts,
-    "user_tipped_business_counts": activity.user_tipped_business_counts,
-    "approx_business_tipper_counts": activity.approx_business_tipper_counts,
-    "checkin_counts": activity.checkin_counts,
-    "checkin_deciles": activity.checkin_deciles,
-    "approx_checkin_deciles": activity.approx_checkin_deciles,
-    "checkin_buckets_global": activity.checkin_buckets_global,
-    "checkin_buckets_by_state": activity.checkin_buckets_by_state,
-    "checkin_sorted_positions": activity.checkin_sorted_positions,
-    "sorted_checkin_times": activity.sorted_checkin_times,
-    "checkin_yearly_counts": activity.checkin_yearly_counts,
-    "checkin_hour_histogram": activity.checkin_hour_histogram,
-    "business_category_stats": activity.business_category_stats,
-    "review_monthly_volume": activity.review_monthly_volume,
-    # review site: text
-    "review_clause_ngrams": text.review_clause_ngrams,
-    "review_word_ngrams": text.review_word_ngrams,
-    "top_review_word_ngrams": text.top_review_word_ngrams,
-    "review_stars_from_text": text.review_stars_from_text,
-    # review site: friend network
-    "friend_edges_raw": friends.friend_edges_raw,
-    "friend_edges_clean": friends.friend_edges_clean,
-    "friend_lister_means": friends.friend_lister_means,
-    "friend_star_pairs": friends.friend_star_pairs,
-    "friend_lister_correlation": friends.friend_lister_correlation,
-    "friend_ratings": friends.friend_ratings,
-    "user_friend_means": friends.user_friend_means,
-    "friend_rating_correlation": friends.friend_rating_correlation,
-    "mutual_friend_pairs": friends.mutual_friend_pairs,
-    "two_hop_friend_counts": friends.two_hop_friend_counts,
-    "friend_components": friends.friend_components,
-    # streams
-    "tip_stream_business_counts": streams.tip_stream_business_counts,
-    "checkin_stream_counts": streams.checkin_stream_counts,
-    "air_quality_stream_ingest": streams.air_quality_stream_ingest,
-    "air_quality_stream_state_year_means": streams.air_quality_stream_state_year_means,
-    "review_stream_ingest": streams.review_stream_ingest,
+    name: job
+    for module in (air_quality, ingest, activity, text, friends, streams)
+    for name, job in _jobs_of(module).items()
 }

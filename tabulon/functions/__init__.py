@@ -1,7 +1,7 @@
 """Column expressions shared by the operators."""
 
 from tabulon.functions.dates import (
-    parse_timestamps,
+    date_or_error,
     parses_as_timestamp,
     strict_date,
     try_date,
@@ -13,15 +13,15 @@ from tabulon.functions.lists import (
     raw_pieces,
     strip_space,
 )
-from tabulon.functions.stats import nan_to_null, pearson
+from tabulon.functions.stats import stddev, pearson
 from tabulon.functions.text import ngrams, word_tokens
 
 __all__ = [
     "clean_pieces",
     "count_raw_pieces",
-    "nan_to_null",
+    "stddev",
     "ngrams",
-    "parse_timestamps",
+    "date_or_error",
     "parses_as_timestamp",
     "pearson",
     "raw_pieces",

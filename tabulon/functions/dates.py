@@ -31,6 +31,13 @@ def strict_date(c: str | Column, fmt: str = DAY_FORMAT) -> Column:
     )
 
 
+def date_or_error(c: str | Column, fmt: str = DAY_FORMAT) -> Column:
+    """True for NULL and for text that is a date in ``fmt``; anything else fails the query."""
+    col = as_col(c)
+    error = F.raise_error(F.concat(F.lit(f"date does not match {fmt}: "), col)).cast("boolean")
+    return F.when(col.isNull() | F.try_to_date(col, fmt).isNotNull(), F.lit(True)).otherwise(error)
+
+
 def parses_as_timestamp(c: str | Column, fmt: str = SECOND_FORMAT) -> Column:
     """True when the text is a valid wall-clock time in ``fmt``."""
     return F.try_to_timestamp(as_col(c), F.lit(fmt)).isNotNull()
@@ -44,8 +51,3 @@ def try_timestamp_ntz(c: str | Column, fmt: str = SECOND_FORMAT) -> Column:
     """
     col = as_col(c)
     return F.when(parses_as_timestamp(col, fmt), F.to_timestamp_ntz(col, F.lit(fmt)))
-
-
-def parse_timestamps(c: str | Column) -> Column:
-    """ISO dates or timestamps without a given format, as TIMESTAMP_NTZ."""
-    return F.to_timestamp_ntz(as_col(c))

@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 from tabulon.operators.skew import hot_key_join, sampled_counts
 from tabulon.session import checkpoint_root
 
-# Upper bound on large-star/small-star rounds; the algorithm needs
-# O(log^2 n) rounds, so reaching this means something is wrong, and the job
-# fails rather than return unfinished labels.
-MAX_COMPONENT_ROUNDS = 200
-
 
 def attach_by_vertex(edges: DataFrame, side: DataFrame, vertex_col: str, how: str = "inner") -> DataFrame:
     """Join ``side`` (one row per vertex, key ``vertex_col``) onto ``edges``.
@@ -137,21 +132,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(vertices.sparkSession)
     current = _normalise(edges.select(F.col("src").alias("x"), F.col("dst").alias("y"))).checkpoint()
-    rounds = 0
     while not _is_star_forest(current):
-        if rounds == MAX_COMPONENT_ROUNDS:
-            raise RuntimeError("connected components did not converge")
         held: list[DataFrame] = []
         current = _small_star(_large_star(current, held), held).checkpoint()
         for frame in held:
             frame.unpersist()
-        rounds += 1
     # In a star forest each non-centre vertex has exactly one edge, to its
     # centre.
     centre = current.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("_c"))
     labelled = vertices.join(centre, "id", "left").select(
         "id", F.coalesce(F.least("_c", "id"), F.col("id")).alias("component_id")
     )
-    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    # Read for the sizes and for the join, and the sizes twice.
+    labelled = labelled.checkpoint()
+    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     out = hot_key_join(labelled, sizes, "component_id", sizes, "component_size")
     return out.select("id", "component_id", F.col("component_size").cast("bigint").alias("component_size"))

@@ -1,6 +1,6 @@
 """Approximate aggregates with stated error bounds.
 
-Both sketches have a fixed size per group, so they merge cheaply on the map
+Both sketches are bounded per group, so they merge cheaply on the map
 side and never buffer a group's values.
 """
 
@@ -16,10 +16,9 @@ from tabulon.operators.columns import quoted
 # Relative rank error of percentile_approx is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
-# Relative standard deviation of the HyperLogLog++ distinct counter. At 0.02 an
-# error of 15% is more than seven standard deviations, and small sets are
-# counted almost exactly by the sketch's linear-counting range.
-DISTINCT_RSD = 0.02
+# Base-2 logarithm of a distinct counter's size. Its relative standard error is
+# about 1.6% here, and small sets are kept as they are, so they count exactly.
+DISTINCT_LOG_SIZE = 12
 
 
 def approx_quantiles(
@@ -45,11 +44,11 @@ def approx_percentiles(
 
 
 def approx_count_distinct_by(
-    df: DataFrame, keys: Sequence[str], col: str, alias: str, rsd: float = DISTINCT_RSD
+    df: DataFrame, keys: Sequence[str], col: str, alias: str, log_size: int = DISTINCT_LOG_SIZE
 ) -> DataFrame:
-    """Estimated distinct non-null values of ``col`` per group (HyperLogLog++).
+    """Estimated distinct non-null values of ``col`` per group (HyperLogLog).
 
     Repeats never inflate the estimate: the sketch only records which hashes
     were seen.
     """
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("bigint").alias(alias))
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(log_size))).cast("bigint").alias(alias))

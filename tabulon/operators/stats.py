@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.functions.stats import pearson
+from tabulon.functions.stats import pearson, varies
 from tabulon.operators.columns import long_measures, quoted
 
 
@@ -132,7 +132,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 continue
             name = f"r_{i}_{j}"
             if i == j:
-                expr = F.when(F.regr_sxx(quoted(x), quoted(x)) > 0, F.lit(1.0))
+                expr = F.when(varies(quoted(x), quoted(x)), F.lit(1.0))
             else:
                 expr = pearson(quoted(x), quoted(y))
             aggs.append(expr.cast("double").alias(name))
@@ -183,11 +183,12 @@ def linear_fit(df: DataFrame, y: str, x: str) -> DataFrame:
     slope = F.try_divide(sxy, sxx)
     intercept = F.regr_avgy(yc, xc) - slope * F.regr_avgx(yc, xc)
     # r2 is 1 for a perfect fit; a constant y with varying x fits exactly.
-    r2 = F.when(sxx > 0, F.when(syy > 0, F.try_divide(sxy * sxy, sxx * syy)).otherwise(F.lit(1.0)))
+    sloped = varies(xc, yc)
+    r2 = F.when(sloped, F.when(varies(yc, xc), F.try_divide(sxy * sxy, sxx * syy)).otherwise(F.lit(1.0)))
     return df.agg(
         F.regr_count(yc, xc).cast("bigint").alias("n"),
-        F.when(sxx > 0, slope).cast("double").alias("slope"),
-        F.when(sxx > 0, intercept).cast("double").alias("intercept"),
+        F.when(sloped, slope).cast("double").alias("slope"),
+        F.when(sloped, intercept).cast("double").alias("intercept"),
         r2.cast("double").alias("r2"),
     )
 

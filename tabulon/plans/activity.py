@@ -9,11 +9,14 @@ map-side partial aggregation first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.dates import try_timestamp_ntz
 from tabulon.functions.lists import clean_pieces, count_raw_pieces, strip_space
+from tabulon.functions.stats import stddev
 from tabulon.operators.ranking import dense_positions, ntile_global, ntile_within
 from tabulon.operators.sketches import approx_count_distinct_by, approx_percentiles
 from tabulon.operators.stats import (
@@ -54,7 +57,7 @@ def state_star_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return _businesses(spark, data_dir).groupBy("state").agg(
         F.avg("stars").cast("double").alias("avg_stars"),
-        F.stddev_samp("stars").cast("double").alias("stddev_stars"),
+        stddev("stars").cast("double").alias("stddev_stars"),
     )
 
 
@@ -72,7 +75,7 @@ def state_code_star_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("num_businesses"),
         F.count_distinct("state").cast("bigint").alias("num_spellings"),
         F.avg("stars").cast("double").alias("avg_stars"),
-        F.stddev_samp("stars").cast("double").alias("stddev_stars"),
+        stddev("stars").cast("double").alias("stddev_stars"),
     )
 
 
@@ -360,3 +363,61 @@ def state_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             for c in ("num_businesses", "num_reviews", "num_tips", "num_checkins")
         ],
     )
+
+
+# ------------------------------------------------------- arrivals and unknown ids
+
+# Arrival numbers per window; a window is sorted in one task.
+ARRIVAL_BLOCK = 1 << 20
+
+
+def tip_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips that arrived after a later-written one, with the latest time seen before.
+
+    The latest time so far is the larger of the maximum over the earlier
+    blocks of arrival numbers and the running maximum within the tip's own
+    block, so no task sorts all tips. Unreadable times are never late and
+    never count as seen.
+    """
+    tips = read_table(spark, data_dir, "tip_arrivals").select(
+        "arrival_no", "batch_no", "user_id", "business_id",
+        try_timestamp_ntz("date").alias("tip_time"), F.floor(F.col("arrival_no") / ARRIVAL_BLOCK).alias("_block"),
+    )
+    # One row per block of a million arrivals.
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = tips.groupBy("_block").agg(F.max("tip_time").alias("_latest"))
+    blocks = blocks.select("_block", F.max("_latest").over(earlier).alias("_before"))
+    before = Window.partitionBy("_block").orderBy("arrival_no").rowsBetween(Window.unboundedPreceding, -1)
+    seen = tips.withColumn("_running", F.max("tip_time").over(before)).join(blocks, "_block")
+    late = seen.withColumn("latest_seen", F.greatest("_before", "_running")).filter("tip_time < latest_seen")
+    seconds = F.timestamp_diff("SECOND", F.col("tip_time"), F.col("latest_seen"))
+    return late.select(
+        "arrival_no", "batch_no", "user_id", "business_id", "tip_time", "latest_seen", seconds.alias("seconds_late")
+    )
+
+
+def unknown_activity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business and member ids that activity uses but their own tables lack, with the uses of each.
+
+    Uses are counted per id before the known ids are removed.
+    """
+    reviewers = read_table(spark, data_dir, "reviewers")
+    friends = reviewers.select(F.explode(clean_pieces("friends", ("None",))).alias("id"))
+    uses = {
+        "num_reviews": _reviews(spark, data_dir),
+        "num_tips": _tips(spark, data_dir),
+        "num_checkin_rows": _checkins(spark, data_dir),
+    }
+    used = [
+        rows.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), F.lit(name).alias("_use"))
+        for kind, key in (("business", "business_id"), ("member", "user_id"))
+        for name, rows in uses.items()
+        if key in rows.columns
+    ]
+    used.append(friends.select(F.lit("member").alias("kind"), "id", F.lit("num_friend_entries").alias("_use")))
+    counts = reduce(DataFrame.unionByName, used).filter("id IS NOT NULL").groupBy("kind", "id").agg(
+        *[F.count_if(F.col("_use") == name).alias(name) for name in (*uses, "num_friend_entries")]
+    )
+    known = _businesses(spark, data_dir).select(F.lit("business").alias("kind"), F.col("business_id").alias("id"))
+    known = known.unionByName(reviewers.select(F.lit("member").alias("kind"), F.col("user_id").alias("id")))
+    return counts.join(known, ["kind", "id"], "left_anti")

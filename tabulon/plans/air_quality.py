@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions.dates import strict_date
+from tabulon.functions.dates import date_or_error, strict_date, try_date
 from tabulon.operators.clean import (
     drop_duplicate_rows,
     duplicate_rows,
@@ -161,7 +161,8 @@ def aqi_trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_measurement_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor table with ``date`` typed as DATE; malformed dates fail the job."""
-    return raw(spark, data_dir).withColumn("date", strict_date("date"))
+    # The check is a filter, because Spark doesn't compute columns that an action leaves out.
+    return raw(spark, data_dir).filter(date_or_error("date")).withColumn("date", try_date("date"))
 
 
 def clean_measurements_frame(df: DataFrame, dedupe: bool = False) -> DataFrame:
@@ -183,7 +184,7 @@ def clean_measurements_frame(df: DataFrame, dedupe: bool = False) -> DataFrame:
 
 def clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impute, trim and type the monitor table, write it, and return the written table."""
-    return write_table(spark, clean_measurements_frame(raw(spark, data_dir)), "clean_measurements")
+    return write_table(spark, clean_measurements_frame(raw(spark, data_dir)), "clean_measurements", data_dir)
 
 
 def pollutant_frames(spark: SparkSession, data_dir: str) -> DataFrame:

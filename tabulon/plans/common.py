@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.session import table_path
+from tabulon.session import input_digest, table_path
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -22,12 +22,12 @@ def has_reference_sql(name: str) -> bool:
     return os.path.exists(os.path.join(SQL_DIR, f"{name}.sql"))
 
 
-def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet table ``name`` under the output folder and read it back.
+def write_table(spark: SparkSession, df: DataFrame, name: str, data_dir: str) -> DataFrame:
+    """Write ``df``, made from ``data_dir``, as Parquet table ``name`` and read it back.
 
     Overwrite, not append: writing the same input twice leaves one copy. The
     returned DataFrame reads the written files, which also cuts the lineage.
     """
-    path = table_path(spark, "tables", name)
+    path = table_path(spark, "tables", f"{name}-{input_digest(data_dir)}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DateType, StructField, StructType, Time
 from tabulon.functions.dates import DAY_FORMAT, parses_as_timestamp, try_date, try_timestamp_ntz
 from tabulon.functions.lists import strip_space
 from tabulon.operators.validate import read_valid, write_validated
-from tabulon.session import table_path
+from tabulon.session import input_digest, table_path
 from tabulon.sources.readers import read_table
 from tabulon.sources.schemas import AIR_QUALITY, BUSINESSES, CHECKINS, POLLUTANTS, REVIEWERS, REVIEWS, TIPS
 
@@ -33,8 +33,15 @@ def _non_negative(*cols: str) -> dict[str, Column]:
     return {f"{c} is negative": _null_or(c, F.col(c) >= 0) for c in cols}
 
 
-def _ingest(spark: SparkSession, df: DataFrame, rules: dict[str, Column], name: str, schema: StructType) -> DataFrame:
-    path = table_path(spark, "tables", name)
+def ingested_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the ingested table ``name`` of one input folder lies, with its quarantine."""
+    return table_path(spark, "tables", f"{name}-{input_digest(data_dir)}")
+
+
+def _ingest(
+    spark: SparkSession, data_dir: str, df: DataFrame, rules: dict[str, Column], name: str, schema: StructType
+) -> DataFrame:
+    path = ingested_path(spark, data_dir, name)
     write_validated(df, rules, path)
     return read_valid(spark, path, schema)
 
@@ -47,7 +54,7 @@ def ingest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_open is not 0 or 1": _null_or("is_open", F.col("is_open").isin(0, 1)),
         **_non_negative("review_count"),
     }
-    return _ingest(spark, read_table(spark, data_dir, "businesses"), rules, "businesses", BUSINESSES)
+    return _ingest(spark, data_dir, read_table(spark, data_dir, "businesses"), rules, "businesses", BUSINESSES)
 
 
 def ingest_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +66,7 @@ def ingest_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         **_non_negative("review_count", "useful", "fans"),
     }
-    return _ingest(spark, read_table(spark, data_dir, "reviewers"), rules, "reviewers", REVIEWERS)
+    return _ingest(spark, data_dir, read_table(spark, data_dir, "reviewers"), rules, "reviewers", REVIEWERS)
 
 
 TIP_TABLE = StructType([*TIPS.fields, StructField("tip_time", TimestampNTZType(), True)])
@@ -74,7 +81,7 @@ def ingest_tips(spark: SparkSession, data_dir: str) -> DataFrame:
         "date is not yyyy-MM-dd HH:mm:ss": F.col("tip_time").isNotNull(),
         "compliment_count is missing or negative": F.col("compliment_count") >= 0,
     }
-    return _ingest(spark, tips, rules, "tips", TIP_TABLE)
+    return _ingest(spark, data_dir, tips, rules, "tips", TIP_TABLE)
 
 
 CHECKIN_TABLE = StructType(
@@ -102,7 +109,7 @@ def ingest_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
             F.transform("_pieces", lambda x: F.to_timestamp_ntz(x, F.lit("yyyy-MM-dd HH:mm:ss"))),
         ),
     )
-    return _ingest(spark, typed, rules, "checkins", CHECKIN_TABLE)
+    return _ingest(spark, data_dir, typed, rules, "checkins", CHECKIN_TABLE)
 
 
 REVIEW_TABLE = StructType([*REVIEWS.fields, StructField("review_time", TimestampNTZType(), True)])
@@ -123,7 +130,7 @@ def review_rules() -> dict[str, Column]:
 def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate reviews, add ``review_time`` and write the review table; text is untouched."""
     reviews = read_table(spark, data_dir, "reviews").withColumn("review_time", try_timestamp_ntz("date"))
-    return _ingest(spark, reviews, review_rules(), "reviews", REVIEW_TABLE)
+    return _ingest(spark, data_dir, reviews, review_rules(), "reviews", REVIEW_TABLE)
 
 
 MEASUREMENT_TABLE = StructType([*AIR_QUALITY.fields, StructField("measured_on", DateType(), True)])
@@ -142,4 +149,4 @@ def measurement_rules() -> dict[str, Column]:
 def ingest_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate monitor reports, add ``measured_on`` and write the measurement table."""
     reports = read_table(spark, data_dir, "air_quality").withColumn("measured_on", try_date("date"))
-    return _ingest(spark, reports, measurement_rules(), "air_quality", MEASUREMENT_TABLE)
+    return _ingest(spark, data_dir, reports, measurement_rules(), "air_quality", MEASUREMENT_TABLE)

@@ -7,12 +7,13 @@ Spark ML's distributed estimators.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabulon.functions.dates import try_timestamp_ntz
 from tabulon.functions.lists import raw_pieces
 from tabulon.functions.text import with_ngrams, word_tokens
 from tabulon.sources.readers import read_table
@@ -63,69 +64,45 @@ def top_review_word_ngrams(spark: SparkSession, data_dir: str, k: int = TOP_NGRA
 
 # --------------------------------------------------------------- star model
 
-# Share of reviews held out for evaluation, chosen by a hash of the review id
-# so the split is the same on every run and under any partitioning.
-HOLDOUT_BUCKETS = 5
+# Reviews written before this day train the model; the others are rated by it.
+FIRST_RATED_DAY = "2021-01-01"
+STARS = (1.0, 2.0, 3.0, 4.0, 5.0)
 
 
-def holdout_flag(id_col: str) -> F.Column:
-    """True for about one review in ``HOLDOUT_BUCKETS``, fixed by its id."""
-    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(HOLDOUT_BUCKETS)) == 0
-
-
-def star_model_pipeline(num_features: int = 1 << 16) -> Pipeline:
+def star_model_pipeline(num_features: int = 1 << 18, reg_param: float = 0.1) -> Pipeline:
     """Lower-cased word tokens -> hashed term counts -> TF-IDF -> multinomial
-    logistic regression on ``label`` (stars minus one)."""
+    logistic regression on ``label`` (stars minus one), run until it converges.
+
+    The default ``reg_param`` had the best accuracy on held-out reviews.
+    """
     return Pipeline(
         stages=[
-            RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"\s+", toLowercase=True),
+            RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[\s,.!?;:]+", toLowercase=True),
             HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
             IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(
-                featuresCol="features",
-                labelCol="label",
-                family="multinomial",
-                maxIter=15,
-                regParam=0.3,
-                elasticNetParam=0.0,
-            ),
+            LogisticRegression(family="multinomial", maxIter=1000, regParam=reg_param),
         ]
     )
 
 
-def fit_star_model(train: DataFrame) -> PipelineModel:
-    """Fit the pipeline on rows with ``_text`` and ``label``."""
-    return star_model_pipeline().fit(train)
-
-
 def review_stars_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted star rating of every review, from a model trained on the others.
+    """Predicted stars of the newer rated reviews, from a model of the older ones' texts.
 
-    Reviews with known stars (1 to 5) are split by a hash of the id: about 80%
-    train the model, the rest are held out. Output: ``review_id``, ``stars``,
-    ``predicted_stars`` and ``is_holdout``, so accuracy on held-out reviews
-    can be read straight from the result.
+    Every review with stars from before ``FIRST_RATED_DAY`` trains the model.
+    Output: ``review_no`` and ``predicted_stars`` (1.0 to 5.0) for all others.
+    A prediction depends on the text alone; a missing text counts as empty.
+    With nothing to learn from, every prediction is 5.0, the usual rating.
     """
-    reviews = _reviews(spark, data_dir).select(
-        "review_id",
+    written = F.coalesce(try_timestamp_ntz("date") < F.lit(FIRST_RATED_DAY).cast("timestamp_ntz"), F.lit(False))
+    reviews = read_table(spark, data_dir, "rated_reviews").select(
+        "review_no",
         "stars",
         F.coalesce(F.col("text"), F.lit("")).alias("_text"),
-        holdout_flag("review_id").alias("is_holdout"),
-    )
-    labelled = reviews.filter(F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0)).withColumn(
-        "label", F.col("stars") - F.lit(1.0)
+        (written & F.col("stars").isNotNull()).alias("_known"),
     )
-    train = labelled.filter(~F.col("is_holdout"))
+    train = reviews.filter(F.col("_known") & F.col("stars").isin(*STARS)).select("_text", (F.col("stars") - 1).alias("label"))
+    rest = reviews.filter(~F.col("_known"))
     if train.isEmpty():
-        # Nothing to learn from: every prediction is unknown.
-        return reviews.select(
-            "review_id", "stars", F.lit(None).cast("double").alias("predicted_stars"), "is_holdout"
-        )
-    model = fit_star_model(train)
-    scored = model.transform(reviews)
-    return scored.select(
-        "review_id",
-        "stars",
-        (F.col("prediction") + F.lit(1.0)).cast("double").alias("predicted_stars"),
-        "is_holdout",
-    )
+        return rest.select("review_no", F.lit(5.0).alias("predicted_stars"))
+    scored = star_model_pipeline().fit(train).transform(rest.select("review_no", "_text"))
+    return scored.select("review_no", (F.col("prediction") + F.lit(1.0)).alias("predicted_stars"))

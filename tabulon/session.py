@@ -7,13 +7,17 @@ fresh folder of its own, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.tabulon.output.dir"
+# Where a local session without CHECKPOINT_CONF keeps its own folder.
+PRIVATE_CONF = "spark.tabulon.checkpoint.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -28,14 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster an unset value is an error, because a machine-local folder would
     not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(PRIVATE_CONF, None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster"
             )
         root = tempfile.mkdtemp(prefix="tabulon-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.conf.set(PRIVATE_CONF, root)
     # DataFrame.checkpoint writes to the context's folder; point it at the
     # shared one (a session without a local context manages this itself).
     context = spark.sparkContext if _has_context(spark) else None
@@ -67,3 +71,13 @@ def output_root(spark: SparkSession) -> str:
 def table_path(spark: SparkSession, *parts: str) -> str:
     """Path of a named output under :func:`output_root`."""
     return os.path.join(output_root(spark), *parts)
+
+
+def input_digest(data_dir: str) -> str:
+    """Short name for an input folder, so that outputs of different inputs stay apart.
+
+    A path with a scheme (``s3://...``) counts as it is; a local one counts
+    as absolute. A trailing slash makes no difference.
+    """
+    path = data_dir if re.match(r"[A-Za-z][\w+.-]*:", data_dir) else os.path.abspath(data_dir)
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]

@@ -16,7 +16,7 @@ def table_file(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the six raw tables with its declared schema.
+    """Read one of the raw tables with its declared schema.
 
     Parquet column pruning and filter pushdown apply to whatever the caller
     selects and filters afterwards.
@@ -44,10 +44,11 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV with a header row; an empty field is missing.
 
-    Pass a schema to keep date columns as text and to avoid the inference
-    scan.
+    A quoted field may hold commas, doubled quotes and line breaks. Pass a
+    schema to keep date columns as text and to avoid the inference scan; a
+    value that doesn't fit it fails the query.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.options(header=True, escape='"', multiLine=True, mode="FAILFAST")
     if schema is not None:
         reader = reader.schema(schema)
     else:

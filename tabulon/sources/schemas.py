@@ -70,6 +70,11 @@ AQI_COLUMNS = tuple(f"{p}_aqi" for p in MEASURE_ORDER)
 PLACE_COLUMNS = ("state", "county", "city")
 CALENDAR_COLUMNS = ("year", "month", "day")
 
+TIP_ARRIVALS = _schema(
+    ("arrival_no", L), ("batch_no", L), ("user_id", S), ("business_id", S), ("date", S), ("compliment_count", L)
+)
+RATED_REVIEWS = _schema(("review_no", L), ("user_id", S), ("business_id", S), ("stars", D), ("text", S), ("date", S))
+
 TABLES: dict[str, StructType] = {
     "businesses": BUSINESSES,
     "reviewers": REVIEWERS,
@@ -77,4 +82,6 @@ TABLES: dict[str, StructType] = {
     "checkins": CHECKINS,
     "reviews": REVIEWS,
     "air_quality": AIR_QUALITY,
+    "tip_arrivals": TIP_ARRIVALS,
+    "rated_reviews": RATED_REVIEWS,
 }

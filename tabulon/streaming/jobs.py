@@ -24,6 +24,8 @@ idempotent and the pipeline exactly-once end to end.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -53,14 +55,16 @@ FILES_PER_BATCH = 1000
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` under ``data_dir`` as a file stream with its declared schema.
 
-    The pattern matches the table whether it is one file or a folder of
-    files; files added later are picked up by the next run.
+    The pattern matches this table alone, whether it is one file or a folder
+    of files; files added later are picked up by the next run, however old
+    their modification time is.
     """
     files_per_batch = int(spark.conf.get(FILES_PER_BATCH_CONF, str(FILES_PER_BATCH)))
     return (
         spark.readStream.schema(TABLES[name])
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table_file(data_dir, name) + "*")
+        .option("maxFileAge", "36500d")
+        .parquet(re.sub(r"t$", "[t]", table_file(data_dir, name)))
     )
 
 

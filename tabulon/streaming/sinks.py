@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Callable, Sequence
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tabulon.session import table_path
+from tabulon.session import input_digest, table_path
 
 BATCH_COL = "batch_id"
 SNAPSHOT_COL = "upto"
@@ -26,8 +25,7 @@ def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
 
     A digest of the input path keeps two inputs from sharing a checkpoint.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
-    return table_path(spark, "streams", f"{job}-{digest}")
+    return table_path(spark, "streams", f"{job}-{input_digest(data_dir)}")
 
 
 def batch_folders(root: str) -> tuple[str, str]:

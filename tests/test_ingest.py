@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from tabulon.operators.validate import read_quarantined
 from tabulon.plans import ingest
-from tabulon.session import table_path
 from tabulon.sources.schemas import BUSINESSES, REVIEWS
 from tests.tables import write_tables
 
@@ -23,7 +22,7 @@ def test_business_quarantine(spark, tmp_path):
         valid = ingest.ingest_businesses(spark, d)
         assert sorted(r["business_id"] for r in valid.collect()) == ["b1", "b2"]
     assert valid.filter("business_id = 'b1'").first()["state"] == " ct"
-    bad = read_quarantined(spark, table_path(spark, "tables", "businesses"), BUSINESSES)
+    bad = read_quarantined(spark, ingest.ingested_path(spark, d, "businesses"), BUSINESSES)
     reasons = {r["business_id"]: r["reason"] for r in bad.collect()}
     assert len(reasons) == 3
     assert "business_id is missing" in reasons[None]
@@ -42,5 +41,14 @@ def test_review_times_and_quarantine(spark, tmp_path):
     valid = ingest.ingest_reviews(spark, d).collect()
     assert [r["review_id"] for r in valid] == ["r1"]
     assert valid[0]["text"] == "" and str(valid[0]["review_time"]) == "2020-01-02 03:04:05"
-    bad = read_quarantined(spark, table_path(spark, "tables", "reviews"), REVIEWS).count()
+    bad = read_quarantined(spark, ingest.ingested_path(spark, d, "reviews"), REVIEWS).count()
     assert bad == 2
+
+
+def test_tables_of_two_inputs_stay_apart(spark, tmp_path):
+    # Made-up listings in two input folders.
+    first = write_tables(spark, str(tmp_path / "a"), {"businesses": [{"business_id": "a"}]})
+    second = write_tables(spark, str(tmp_path / "b"), {"businesses": [{"business_id": "b"}]})
+    one, two = ingest.ingest_businesses(spark, first), ingest.ingest_businesses(spark, second)
+    assert [r["business_id"] for r in one.collect()] == ["a"]
+    assert [r["business_id"] for r in two.collect()] == ["b"]

@@ -1,8 +1,7 @@
-"""The star model: it learns a clear text signal, and scores every review."""
+"""The star model learns a clear text signal and rates the newer reviews by text alone."""
 
 from __future__ import annotations
 
-import os
 import random
 
 from tabulon.plans import text
@@ -18,19 +17,11 @@ def test_learns_clear_signal(spark, tmp_path):
     for i in range(600):
         stars = float(rng.randint(1, 5))
         body = rng.sample(filler, 5) + [words[stars]] + rng.sample(filler, 3)
-        rows.append({"review_id": f"r{i:04d}", "user_id": "u", "business_id": "b", "stars": stars,
-                     "text": " ".join(body), "date": "2020-01-01 00:00:00"})
-    d = write_tables(spark, str(tmp_path), {"reviews": rows})
-    out = text.review_stars_from_text(spark, d).collect()
-    held = [r for r in out if r["is_holdout"]]
-    assert 60 <= len(held) <= 180
-    accuracy = sum(r["stars"] == r["predicted_stars"] for r in held) / len(held)
-    assert accuracy > 0.95
-
-
-def test_scores_every_review(spark, data_root):
-    d = os.path.join(data_root, "sf0.001")
-    rows = text.review_stars_from_text(spark, d).collect()
-    assert len(rows) == spark.read.parquet(os.path.join(d, "reviews.parquet")).count()
-    assert {r["predicted_stars"] for r in rows} <= {1.0, 2.0, 3.0, 4.0, 5.0}
-    assert any(r["is_holdout"] for r in rows) and not all(r["is_holdout"] for r in rows)
+        rows.append({"review_no": i, "user_id": "u", "business_id": "b", "stars": stars,
+                     "text": " ".join(body), "date": f"{2020 + i % 5 // 4}-01-01 00:00:00"})
+    odd = [{"review_no": 600 + k, "text": t, "date": d} for k, (t, d) in enumerate([(None, "x"), ("", "2020-01-01 00:00:00")])]
+    d = write_tables(spark, str(tmp_path), {"rated_reviews": rows + odd})
+    predicted = {r["review_no"]: r["predicted_stars"] for r in text.review_stars_from_text(spark, d).collect()}
+    newer = {r["review_no"]: r["stars"] for r in rows if r["date"] > "2021"}
+    assert predicted.keys() == {*newer, 600, 601} and predicted[600] == predicted[601]
+    assert sum(predicted[i] == stars for i, stars in newer.items()) / len(newer) > 0.95

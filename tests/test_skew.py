@@ -19,8 +19,8 @@ def test_hot_key_join_equals_plain_join(spark, how):
     )
     small = spark.createDataFrame([("hot", 1.0)] + [(f"k{i}", float(i)) for i in range(0, 50, 2)], "k string, w double")
     counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    assert [r["k"] for r in hot_keys(counts, "k", "n", 4).collect()] == ["hot"]
-    ours = hot_key_join(big, small, "k", counts, "n", how, max_hot=4, salts=8)
+    assert [r["k"] for r in hot_keys(counts, "k", "n", 4, 100).collect()] == ["hot"]
+    ours = hot_key_join(big, small, "k", counts, "n", how, max_hot=4, task_rows=100)
     plain = big.join(small, "k", how).select("k", "v", "w")
     assert ours.columns == ["k", "v", "w"]
     assert ours.exceptAll(plain).count() == 0 and plain.exceptAll(ours).count() == 0
@@ -126,7 +126,7 @@ def test_hot_key_semi_and_anti_joins(spark, how):
     )
     small = spark.createDataFrame([("hot",), ("k1",), ("k2",)], "k string")
     counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    ours = hot_key_join(big, small, "k", counts, "n", how, max_hot=4, salts=8)
+    ours = hot_key_join(big, small, "k", counts, "n", how, max_hot=4, task_rows=100)
     plain = big.join(small, "k", how)
     assert ours.columns == ["k", "v"]
     assert ours.exceptAll(plain).count() == 0 and plain.exceptAll(ours).count() == 0
