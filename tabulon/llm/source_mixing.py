@@ -121,7 +121,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, cap: float = 3.0) -> DataFr
     )
     # One source may hold much of the corpus, so its rows are spread for the join.
     counts = weights.select(key.alias("key"), "n_docs")
-    flying = hot_key_join(docs.select("doc_id", "source", "size", key.alias("key")), goals, "key", counts, "n_docs").select(
+    flying = hot_key_join(docs.select("doc_id", "source", "size", key.alias("key")), goals, "key", counts, "n_docs", task_rows=2 * BLOCK_DOCS).select(
         "*", F.floor("rate").alias("whole"), (F.col("rate") - F.floor("rate")).alias("prob"),
         F.xxhash64("doc_id", F.lit("mix")).alias("order"),
     )
