@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("businesses", "reviewers", "tips", "checkins", "reviews", "air_quality")
+TABLES = ("businesses", "reviewers", "tips", "checkins", "reviews", "air_quality", "tip_arrivals")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
