@@ -9,6 +9,7 @@ from tabulon.functions.lists import as_col
 
 DAY_FORMAT = "yyyy-MM-dd"
 SECOND_FORMAT = "yyyy-MM-dd HH:mm:ss"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?\z"
 
 
 def try_date(c: str | Column, fmt: str = DAY_FORMAT) -> Column:
@@ -51,3 +52,13 @@ def try_timestamp_ntz(c: str | Column, fmt: str = SECOND_FORMAT) -> Column:
     """
     col = as_col(c)
     return F.when(parses_as_timestamp(col, fmt), F.to_timestamp_ntz(col, F.lit(fmt)))
+
+
+def iso_timestamp_ntz(c: str | Column) -> Column:
+    """Wall-clock time of an ISO date (midnight) or an ISO date and time.
+
+    The parts may be separated by a space or a ``T``. Other text and
+    impossible days give NULL.
+    """
+    col = as_col(c)
+    return F.when(col.rlike(ISO_TIME), col.try_cast("timestamp_ntz"))

@@ -148,3 +148,40 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     out = hot_key_join(labelled, sizes, "component_id", sizes, "component_size")
     return out.select("id", "component_id", F.col("component_size").cast("bigint").alias("component_size"))
+
+
+def page_rank(links: DataFrame, damping: float = 0.85, error: float = 0.001) -> DataFrame:
+    """Influence of each vertex: ``id``, ``num_in`` (links to it) and ``rank``; the ranks sum to 1.
+
+    ``links`` has one row per vertex: ``id`` and ``outs``, the distinct
+    vertices it links to. The rank of a vertex without links is shared by all.
+    Each round sends the ranks along the links, combines them per task before
+    the shuffle, and is checkpointed. The rounds stop when the sum of all
+    further changes is proven to be less than ``error`` of the smallest rank
+    possible, so every rank is that accurate.
+    """
+    checkpoint_root(links.sparkSession)
+    n, idle = links.agg(F.count(F.lit(1)), F.count_if(F.size("outs") == 0)).first()
+    if not n:
+        return links.select("id", F.lit(0).cast("bigint").alias("num_in"), F.lit(0.0).alias("rank"))
+    ranks, idle = links.select("id", F.lit(1.0 / n).alias("rank")), idle / n
+    own = F.struct("id", F.lit(0.0).alias("sent"), F.lit(0).alias("link"), F.col("rank").alias("old"), (F.size("outs") == 0).alias("idle"))
+    share = F.col("rank") / F.size("outs")
+    out = F.transform("outs", lambda v: F.struct(
+        v.alias("id"), share.alias("sent"), F.lit(1).alias("link"), F.lit(0.0).alias("old"), F.lit(False).alias("idle")
+    ))
+    while True:
+        base = (1 - damping + damping * idle) / n
+        ranks = (
+            links.join(ranks.select("id", "rank"), "id")
+            .select(F.inline(F.concat(F.array(own), out)))
+            .groupBy("id")
+            .agg(
+                (F.lit(base) + F.lit(damping) * F.sum("sent")).alias("rank"), F.sum("link").alias("num_in"),
+                F.sum("old").alias("old"), F.max("idle").alias("idle"),
+            )
+            .checkpoint()
+        )
+        change, idle = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum(F.when(F.col("idle"), F.col("rank")).otherwise(0.0))).first()
+        if change * damping / (1 - damping) <= error * (1 - damping) / n:
+            return ranks.select("id", "num_in", "rank")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.stats import pearson, varies
@@ -146,25 +146,37 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return one.select(F.inline(F.array(*structs)))
 
 
+def with_empty_periods(per_period: DataFrame, period: str, step: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Add the missing periods between the first and the last, with NULL in the other columns.
+
+    ``per_period`` has one row per period, or per period and group ``by``, so
+    the window orders no more rows than the calendar has periods, and the
+    source is read once. A row whose period is NULL stays as it is.
+    """
+    following = F.lead(period).over(Window.partitionBy(*by).orderBy(period))
+    spans = per_period.withColumn("_last", F.coalesce(following - step, F.col(period)))
+    spread = spans.withColumn("_period", F.explode_outer(F.sequence(F.col(period), F.col("_last"), step)))
+    own = F.col("_period").eqNullSafe(F.col(period))
+    return spread.select(*[
+        F.col("_period").alias(c) if c == period else quoted(c) if c in by else F.when(own, quoted(c)).alias(c)
+        for c in per_period.columns
+    ])
+
+
 def resample_yearly(
     df: DataFrame, date_col: str | Column, cols: Sequence[str], label: str = "period_end", suffix: str = "_mean"
 ) -> DataFrame:
     """Mean of each column per calendar year, labelled 31 December.
 
     Every year from the earliest to the latest appears; a year without rows
-    has NULL means. The year grid is generated from the min and max years
-    (one row), never from the data rows.
+    has NULL means.
     """
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     dated = df.select(F.year(d).alias("_year"), *[quoted(c) for c in cols])
     means = dated.filter(F.col("_year").isNotNull()).groupBy("_year").agg(
         *[F.avg(c).alias(f"{c}{suffix}") for c in cols]
     )
-    grid = means.agg(F.min("_year").alias("lo"), F.max("_year").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("_year")
-    )
-    out = grid.join(means, "_year", "left")
-    return out.select(
+    return with_empty_periods(means, "_year", F.lit(1)).select(
         F.make_date(F.col("_year"), F.lit(12), F.lit(31)).alias(label),
         *[F.col(f"{c}{suffix}") for c in cols],
     )

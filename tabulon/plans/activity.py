@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.functions.dates import try_timestamp_ntz
+from tabulon.functions.dates import iso_timestamp_ntz, try_timestamp_ntz
 from tabulon.functions.lists import clean_pieces, count_raw_pieces, strip_space
 from tabulon.functions.stats import stddev
 from tabulon.operators.ranking import dense_positions, ntile_global, ntile_within
@@ -25,7 +25,9 @@ from tabulon.operators.stats import (
     merge_moments,
     moment_parts,
     percentiles,
+    with_empty_periods,
 )
+from tabulon.session import checkpoint_root
 from tabulon.sources.readers import read_table
 
 DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -217,10 +219,7 @@ def checkin_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per_year = times.groupBy(F.year("checkin_time").alias("year")).agg(
         F.count(F.lit(1)).alias("num_checkins")
     )
-    grid = per_year.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("year")
-    )
-    out = grid.join(per_year, "year", "left")
+    out = with_empty_periods(per_year, "year", F.lit(1))
     return out.select(
         F.col("year").cast("int").alias("year"),
         F.coalesce("num_checkins", F.lit(0)).cast("bigint").alias("num_checkins"),
@@ -282,10 +281,7 @@ def review_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     per_month = months.groupBy(F.to_date("_m").alias("month")).agg(
         F.count(F.lit(1)).alias("num_reviews"), F.avg("stars").alias("avg_stars")
     )
-    grid = per_month.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-    out = grid.join(per_month, "month", "left")
+    out = with_empty_periods(per_month, "month", F.expr("INTERVAL 1 MONTH"))
     return out.select(
         "month",
         F.coalesce("num_reviews", F.lit(0)).cast("bigint").alias("num_reviews"),
@@ -421,3 +417,60 @@ def unknown_activity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     known = _businesses(spark, data_dir).select(F.lit("business").alias("kind"), F.col("business_id").alias("id"))
     known = known.unionByName(reviewers.select(F.lit("member").alias("kind"), F.col("user_id").alias("id")))
     return counts.join(known, ["kind", "id"], "left_anti")
+
+
+# ------------------------------------------------------------- over the years
+
+
+def member_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the members who joined in a year, how many write reviews or tips in each later year.
+
+    A cohort has a row for every year from its own to the latest year of any
+    review or tip. Activity is reduced to distinct (member, year) pairs before
+    it meets the members, so a very active member is a few rows.
+    """
+    checkpoint_root(spark)
+    joined = F.year(try_timestamp_ntz("member_since"))
+    members = (
+        read_table(spark, data_dir, "reviewers")
+        .select("user_id", joined.alias("cohort_year"))
+        .groupBy("user_id")
+        .agg(F.min("cohort_year").alias("cohort_year"))
+        .filter(F.col("cohort_year").isNotNull())
+    )
+    written = _reviews(spark, data_dir).select("user_id", "date").unionByName(_tips(spark, data_dir).select("user_id", "date"))
+    active = written.select("user_id", F.year(try_timestamp_ntz("date")).alias("year")).filter("year IS NOT NULL").distinct()
+    # One row per cohort and year; unknown members have no cohort but count for the latest year.
+    counts = (
+        active.join(members, "user_id", "left")
+        .groupBy("cohort_year", "year")
+        .agg(F.count(F.lit(1)).alias("num_active"))
+        .checkpoint()
+    )
+    latest = counts.agg(F.max("year")).scalar()
+    cohorts = members.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("num_members"))
+    years = F.when(F.col("cohort_year") <= latest, F.sequence(F.col("cohort_year"), latest))
+    out = cohorts.withColumn("year", F.explode(years)).join(counts, ["cohort_year", "year"], "left")
+    active_members = F.coalesce("num_active", F.lit(0))
+    return out.select(
+        "cohort_year", "year", "num_members", active_members.alias("num_active"),
+        (active_members / F.col("num_members")).alias("retention"),
+    )
+
+
+def time_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, first and last time per dated table and calendar year, empty years included.
+
+    Times are ISO dates or ISO dates with a time, also mixed. Missing and
+    unreadable ones form one more row per table, without a year.
+    """
+    columns = {"air_quality": "date", "tips": "date", "reviews": "date", "reviewers": "member_since"}
+    times = reduce(DataFrame.unionByName, [
+        read_table(spark, data_dir, name).select(F.lit(name).alias("source"), iso_timestamp_ntz(column).alias("_time"))
+        for name, column in columns.items()
+    ])
+    per_year = times.groupBy("source", F.year("_time").alias("year")).agg(
+        F.count(F.lit(1)).alias("num_rows"), F.min("_time").alias("first_time"), F.max("_time").alias("last_time")
+    )
+    covered = with_empty_periods(per_year, "year", F.lit(1), by=["source"])
+    return covered.withColumn("num_rows", F.coalesce("num_rows", F.lit(0)).cast("bigint"))

@@ -8,7 +8,7 @@ aggregate. Nothing is imputed or de-duplicated unless a job says so.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.dates import date_or_error, strict_date, try_date
@@ -312,3 +312,60 @@ def monthly_aqi_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n"),
         *[F.avg(c).alias(f"{c}_mean") for c in AQI_COLUMNS],
     )
+
+
+# ------------------------------------------------- daily index of whole places
+
+# Health categories of a day's AQI, each with the highest value it includes.
+AQI_CATEGORIES = {
+    "good": 50, "moderate": 100, "sensitive": 150, "unhealthy": 200, "very_unhealthy": 300, "hazardous": float("inf"),
+}
+EPISODE_AQI = 100
+
+
+def _daily_aqi(reports: DataFrame, places: list[str]) -> DataFrame:
+    """Highest value of each pollutant's AQI per place and ``day``, and of all four as ``aqi``.
+
+    Reports without a place or a readable date and days without any AQI are
+    left out. A place has at most one row per calendar day, however many
+    reports it has.
+    """
+    dated = reports.select(*places, try_date("date").alias("day"), *AQI_COLUMNS).na.drop(subset=[*places, "day"])
+    daily = dated.groupBy(*places, "day").agg(*[F.max(c).alias(c) for c in AQI_COLUMNS])
+    return daily.withColumn("aqi", F.greatest(*AQI_COLUMNS)).filter(F.col("aqi").isNotNull())
+
+
+def county_annual_air_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county and year: days per health category, days led by each pollutant, highest and median AQI.
+
+    All reports count, without trimming. Pollutants that tie for a day each lead it.
+    """
+    days = _daily_aqi(raw(spark, data_dir), ["state", "county"])
+    aqi, above, categories = F.col("aqi"), float("-inf"), []
+    for name, highest in AQI_CATEGORIES.items():
+        categories.append(F.count_if((aqi > above) & (aqi <= highest)).alias(f"{name}_days"))
+        above = highest
+    return days.groupBy("state", "county", F.year("day").alias("year")).agg(
+        F.count(F.lit(1)).alias("num_days"),
+        *categories,
+        *[F.count_if(F.col(f"{p}_aqi") == aqi).alias(f"{p}_days") for p in MEASURE_ORDER],
+        F.max("aqi").alias("max_aqi"),
+        F.median("aqi").alias("median_aqi"),
+    )
+
+
+def state_pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of days on which a state's AQI was above 100, with length and peak.
+
+    Days of one run differ from their row number by the same date.
+    """
+    days = _daily_aqi(raw(spark, data_dir), ["state"]).filter(F.col("aqi") > EPISODE_AQI)
+    number = F.row_number().over(Window.partitionBy("state").orderBy("day"))
+    runs = days.withColumn("_number", number).withColumn("_run", F.date_sub("day", F.col("_number")))
+    return runs.groupBy("state", "_run").agg(
+        F.min("day").alias("start_date"),
+        F.max("day").alias("end_date"),
+        F.count(F.lit(1)).alias("num_days"),
+        F.max("aqi").alias("peak_aqi"),
+        F.min_by("day", F.struct(-F.col("aqi"), F.col("day"))).alias("peak_date"),
+    ).drop("_run")

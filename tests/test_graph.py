@@ -65,3 +65,22 @@ def test_two_hop_counts_match_brute_force(spark, data_root):
         for r in friends.two_hop_friend_counts(spark, d).collect()
     }
     assert got == want
+
+
+@pytest.mark.parametrize("sample", ["odd", "sf0.001"])
+def test_influence_solves_its_equation(spark, data_root, sample):
+    d = os.path.join(data_root, sample)
+    members, out = _members_and_edges(d)
+    n = len(members)
+    want = dict.fromkeys(members, 1 / n)
+    for _ in range(200):
+        idle = sum(r for m, r in want.items() if not out.get(m))
+        new = dict.fromkeys(members, (0.15 + 0.85 * idle) / n)
+        for u, vs in out.items():
+            for v in vs:
+                new[v] += 0.85 * want[u] / len(vs)
+        want = new
+    got = {r["user_id"]: r for r in friends.friend_influence(spark, d).collect()}
+    assert got.keys() == members
+    assert all(abs(got[m]["influence"] / want[m] - 1) < 0.001 for m in members)
+    assert sum(r["num_listed_by"] for r in got.values()) == sum(map(len, out.values()))
