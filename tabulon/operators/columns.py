@@ -1,8 +1,4 @@
-"""Projections, filters and reshaping.
-
-These are thin on purpose: each is one Spark call whose semantics the
-analyses rely on (absent columns, NULL handling, quoting of awkward names).
-"""
+"""Reshaping of columns, and removal of rows by key."""
 
 from __future__ import annotations
 
@@ -19,43 +15,6 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep and reorder columns by exact name."""
-    return df.select(*[quoted(c) for c in cols])
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove columns; names that are absent are ignored."""
-    return df.drop(*cols)
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add columns, or replace existing ones in place."""
-    return df.withColumns(dict(exprs))
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename several columns at once; absent names are ignored."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def select_expressions(df: DataFrame, exprs: Sequence[str], alias: str | None = None) -> DataFrame:
-    """Project SQL expression strings, optionally under a table alias."""
-    src = df.alias(alias) if alias else df
-    return src.selectExpr(*exprs)
-
-
-def sort_array_column(df: DataFrame, col: str) -> DataFrame:
-    """Sort each row's array ascending in place, repeats kept, NULL elements last."""
-    return df.withColumn(col, F.array_sort(quoted(col)))
-
-
-def rows_above(df: DataFrame, col: str, threshold: float | Column) -> DataFrame:
-    """Rows whose value is strictly above ``threshold``; NULL never matches."""
-    t = threshold if isinstance(threshold, Column) else F.lit(threshold)
-    return df.filter(quoted(col) > t)
-
-
 def remove_rows(df: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``key`` does not occur in ``unwanted`` (anti join).
 
@@ -69,16 +28,6 @@ def remove_rows(df: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataF
     return df.join(keys, list(key), "left_anti")
 
 
-def drop_nulls_in(df: DataFrame, subset: Sequence[str]) -> DataFrame:
-    """Remove rows missing any of the named columns."""
-    return df.na.drop(subset=list(subset))
-
-
-def drop_incomplete_rows(df: DataFrame) -> DataFrame:
-    """Remove rows missing any column."""
-    return df.na.drop(how="any")
-
-
 def long_measures(
     df: DataFrame,
     ids: Sequence[str],

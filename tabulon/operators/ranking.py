@@ -143,11 +143,6 @@ def stable_sort(df: DataFrame, col: str, position: str, out: str = "sorted_posit
     return dense_positions(df, [F.asc_nulls_last(col), F.asc(position)], out=out)
 
 
-def sort_descending(df: DataFrame, col: str, tiebreak: Sequence[str | Column] = ()) -> DataFrame:
-    """Order by ``col`` descending with NULL last, then ``tiebreak``."""
-    return df.orderBy(F.desc_nulls_last(col), *_order_cols(tiebreak))
-
-
 def first_rows(df: DataFrame, n: int, order: Sequence[str | Column], out: str = "position") -> DataFrame:
     """The first ``n`` rows in ``order`` with their 1-based position.
 

@@ -17,16 +17,6 @@ from tabulon.functions.stats import pearson, varies
 from tabulon.operators.columns import long_measures, quoted
 
 
-def group_mean(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
-    """Mean of ``col`` per group; a NULL key is a group of its own."""
-    return df.groupBy(*keys).agg(F.avg(col).alias(alias or f"avg_{col}"))
-
-
-def group_stddev(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
-    """Sample standard deviation per group; NULL for fewer than two values."""
-    return df.groupBy(*keys).agg(F.stddev_samp(col).alias(alias or f"stddev_{col}"))
-
-
 def group_count(df: DataFrame, keys: Sequence[str], alias: str = "count") -> DataFrame:
     """Rows per group, repeats included."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias(alias))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.dates import iso_timestamp_ntz, try_timestamp_ntz
 from tabulon.functions.lists import clean_pieces, count_raw_pieces, strip_space
 from tabulon.functions.stats import stddev
+from tabulon.operators.columns import remove_rows
 from tabulon.operators.ranking import dense_positions, ntile_global, ntile_within
 from tabulon.operators.sketches import approx_count_distinct_by, approx_percentiles
 from tabulon.operators.stats import (
@@ -243,6 +244,12 @@ def checkin_hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def open_business_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews without those of closed businesses; reviews of unlisted businesses stay."""
+    closed = _businesses(spark, data_dir).filter(F.col("is_open") == 0)
+    return remove_rows(_reviews(spark, data_dir), closed, ["business_id"])
+
+
 # --------------------------------------------------------------- categories
 
 

@@ -61,3 +61,9 @@ def test_trimmed_jobs_read_only_needed_columns(spark, data_root):
 def test_checkin_filter_reaches_scan(spark, data_root):
     plan = _plan(spark, "checkin_deciles", data_root)
     assert "PushedFilters: [IsNotNull(date)]" in plan
+
+
+@pytest.mark.parametrize("name", ["checkin_yearly_counts", "review_monthly_volume"])
+def test_calendar_jobs_read_their_table_once(spark, data_root, name):
+    plan = _plan(spark, name, data_root)
+    assert len(re.findall(r"ReadSchema", plan)) == 1

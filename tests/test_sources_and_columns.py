@@ -6,16 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tabulon.operators.columns import (
-    drop_columns,
-    drop_incomplete_rows,
-    drop_nulls_in,
-    remove_rows,
-    rename_columns,
-    rows_above,
-    select_columns,
-    select_expressions,
-)
+from tabulon.operators.columns import long_measures, quoted, remove_rows
 from tabulon.sources.readers import read_csv, read_json_lines, read_table
 from tabulon.sources.schemas import AIR_QUALITY, REVIEWERS
 
@@ -38,16 +29,10 @@ def test_csv_round_trip_keeps_date_text(spark, data_root, tmp_path):
 
 
 def test_awkward_names(spark):
-    df = spark.createDataFrame([(1, 2.0, None), (2, None, "x"), (3, 5.0, "y")], "`NO2 AQI` int, `avg(stars)` double, `0` string")
-    assert select_columns(df, ["0", "NO2 AQI"]).columns == ["0", "NO2 AQI"]
-    assert drop_columns(df, ["missing", "0"]).columns == ["NO2 AQI", "avg(stars)"]
-    renamed = rename_columns(df, {"avg(stars)": "stars", "absent": "x"})
-    assert renamed.columns == ["NO2 AQI", "stars", "0"]
-    assert rows_above(df, "avg(stars)", 2.0).count() == 1
-    assert drop_nulls_in(df, ["avg(stars)"]).count() == 2
-    assert drop_incomplete_rows(df).count() == 1
-    out = select_expressions(df, ["t.`NO2 AQI` * 2 AS doubled"], alias="t")
-    assert sorted(r["doubled"] for r in out.collect()) == [2, 4, 6]
+    df = spark.createDataFrame([(1, 2.0, None)], "`NO2 AQI` int, `avg(stars)` double, `0` string")
+    rows = long_measures(df, ["NO2 AQI", "0"], {"stars": quoted("avg(stars)")})
+    assert rows.columns == ["NO2 AQI", "0", "measure", "value"]
+    assert [tuple(r) for r in rows.collect()] == [(1, None, "stars", 2.0)]
 
 
 def test_remove_rows_by_key(spark):
