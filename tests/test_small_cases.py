@@ -196,15 +196,17 @@ def test_checkin_counts_pieces(spark, tmp_path):
     assert got == {"b1": 4, "b2": 1}
 
 
-def test_scatter_grid_and_sorted_arrays(spark):
-    from tabulon.operators.columns import sort_array_column
+def test_scatter_grid(spark):
     from tabulon.operators.distributions import scatter_counts
 
     df = spark.createDataFrame([(0, 0), (10, 10), (10, 10), (5, None), (4, 6)], "x int, y int")
     cells = {(r["x_bin"], r["y_bin"]): r["n"] for r in scatter_counts(df, "x", "y", bins=2).collect()}
     assert cells == {(0, 0): 1, (1, 1): 2, (0, 1): 1}
-    arr = spark.createDataFrame([([3, 1, None, 1],)], "a array<int>")
-    assert sort_array_column(arr, "a").first()["a"] == [1, 1, 3, None]
+
+
+def test_sorted_checkin_times_keep_repeats(spark, tmp_path):
+    d = write_tables(spark, str(tmp_path), {"checkins": [{"business_id": "b", "date": "2020-03-01, 2019-01-01, 2020-03-01"}]})
+    assert activity.sorted_checkin_times(spark, d).first()["times"] == ["2019-01-01", "2020-03-01", "2020-03-01"]
 
 
 def test_duplicates_of_a_hot_row_are_spread_in_chunks(spark):
