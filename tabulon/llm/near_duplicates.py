@@ -11,7 +11,9 @@ Texts with equal words are collapsed first. The others meet in the buckets of
 their signature bands. A bucket doesn't emit its pairs: it links its members
 by a maximum spanning forest over the signature estimates, and large buckets
 are cut into tiles, so each task's memory is bounded. Every link is then
-verified on the shingles themselves, and linked texts form classes.
+verified on the shingles themselves, and linked texts form classes. Where a
+link fails, another pair of texts may still join the two classes: classes with
+failed links between them are compared text by text, on the shingles too.
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ COORDINATES = BANDS * ROWS
 ESTIMATE_FLOOR = SIMILARITY - 0.12
 # Members of a bucket that one tile compares with one another or with as many others.
 TILE_TEXTS = 512
+# The same for texts that are compared on their shingles, which takes longer.
+COMPARED_TEXTS = 64
+# Bytes of packed cells that one side of such a tile holds, on average.
+TILE_BYTES = 1 << 23
 
 _U = np.uint64
 _BLANK = np.zeros(256, bool)
@@ -135,25 +141,25 @@ def dart_signature(cells: np.ndarray, size: int = COORDINATES) -> np.ndarray:
         limit *= 2
 
 
-def _sketch(text: str | None) -> tuple[bytes | None, list[int] | None, bytes | None]:
+def _sketch(text: str | None) -> tuple[bytes | None, list[int] | None, bytes | None, int]:
     words = word_hashes(text) if text else ()
     if not len(words):
-        return None, None, None
+        return None, None, None, 0
     signature = dart_signature(shingle_cells(words))
     bands = np.arange(BANDS, dtype=_U)
     for row in signature.reshape(BANDS, ROWS).T:
         bands = mix(bands * _U(0xD1342543DE82EF95) + row)
     short = (signature >> _U(40)).astype(np.uint8)
-    return hashlib.blake2b(words.tobytes(), digest_size=16).digest(), bands.view(np.int64), short.tobytes()
+    return hashlib.blake2b(words.tobytes(), digest_size=16).digest(), bands.view(np.int64), short.tobytes(), len(words)
 
 
 def _sketches(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_sketch(t) for t in texts], columns=["digest", "bands", "sketch"], dtype=object)
+    return pd.DataFrame([_sketch(t) for t in texts], columns=["digest", "bands", "sketch", "n_words"], dtype=object)
 
 
 def text_sketch(text: str) -> Column:
-    """Digest of the words, band keys, and one byte per signature coordinate; NULLs without words."""
-    return F.pandas_udf(_sketches, "digest binary, bands array<long>, sketch binary")(text)
+    """Digest of the words, band keys, one byte per signature coordinate (NULLs without words), and ``n_words``."""
+    return F.pandas_udf(_sketches, "digest binary, bands array<long>, sketch binary, n_words long")(text)
 
 
 def _cells(texts: pd.Series) -> pd.Series:
@@ -264,6 +270,79 @@ def star_centres(links: DataFrame) -> DataFrame:
     return edges.select(F.col("hi").alias("id"), F.col("lo").alias("centre"))
 
 
+def crossing_links(classes: np.ndarray, cells: list[bytes], asking: np.ndarray, similarity: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Links between classes that hold similar texts: a forest.
+
+    The texts marked in ``asking`` are compared with all others, on their packed cells.
+    """
+    sets = [np.frombuffer(c, np.uint32) for c in cells]
+    sizes = np.array([len(x) for x in sets])
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    places = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    held = np.zeros(len(places), bool)
+    label, links = classes.copy(), []
+    for at in np.flatnonzero(asking):
+        own = places[begins[at] : ends[at]]
+        held[own] = True
+        shared = np.add.reduceat(held[places], begins, dtype=np.int64)
+        held[own] = False
+        near = shared / (sizes[at] + sizes - shared) >= similarity
+        for other in np.unique(label[near]):
+            if other != label[at]:
+                links.append((int(label[at]), int(other)))
+                label[label == other] = label[at]
+    return links
+
+
+def _crossing(tile: pd.DataFrame) -> pd.DataFrame:
+    links = crossing_links(tile["class"].to_numpy(), list(tile["cells"]), tile["asking"].to_numpy(bool))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def missed_links(links: DataFrame, centres: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of classes that similar texts join though the ``links`` between them failed.
+
+    ``centres(id, centre)`` are the classes so far, ``texts(id, n_words)`` all texts.
+    Classes that failed links connect form a group. Its largest class is not
+    compared with itself, so a few texts beside a large class cost little.
+    """
+    ends = links.join(centres.toDF("a", "class_a"), "a", "left").join(centres.toDF("b", "class_b"), "b", "left")
+    failed = ends.select(F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b")).where("a != b")
+    others = star_centres(failed).toDF("class", "group")
+    groups = others.unionByName(others.select(F.col("group").alias("class"), "group").distinct())
+    near = (
+        texts.join(centres, "id", "left")
+        .select("id", "n_words", F.coalesce("centre", "id").alias("class"))
+        .join(groups, "class")
+        .checkpoint()
+    )
+    blocks = F.greatest(F.count(F.lit(1)) / COMPARED_TEXTS, F.sum("n_words") * 4 / TILE_BYTES)
+    sizes = near.groupBy("group", "class").agg(F.count(F.lit(1)).alias("n"), blocks.alias("blocks"))
+    largest = F.max(F.struct("blocks", "class"))
+    # Two texts alone have been compared already.
+    layout = sizes.groupBy("group").agg(F.sum("n").alias("n"), F.sum("blocks").alias("blocks"), largest.alias("largest")).where("n > 2").select(
+        "group", F.col("largest.class").alias("main"), F.ceil("largest.blocks").alias("wide"),
+        F.greatest(F.lit(1), F.ceil(F.col("blocks") - F.col("largest.blocks"))).alias("rest"),
+    )
+    # Blocks 0 to rest - 1 meet all blocks; those of the largest class come after them.
+    in_main, draw = F.col("class") == F.col("main"), F.xxhash64("id")
+    own = F.when(in_main, F.col("rest") + F.pmod(draw, F.col("wide"))).otherwise(F.pmod(draw, F.col("rest")))
+    last = F.col("rest") - 1 + F.when(in_main, 0).otherwise(F.col("wide"))
+    tiles = F.transform(
+        F.sequence(F.lit(0).cast("long"), last), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
+    )
+    members = near.join(layout, "group").withColumn("own", own).select("id", "class", "group", "own", F.explode(tiles).alias("tile"))
+    cells = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").where(F.length("text") > 0)
+    return (
+        members.join(cells.select(F.col("doc_id").alias("id"), text_cells("text").alias("cells")), "id")
+        .where(F.length("cells") > 0)
+        .select("group", "tile", "class", (F.col("own") == F.col("tile.i")).alias("asking"), "cells")
+        .groupBy("group", "tile")
+        .applyInPandas(_crossing, "a long, b long")
+    )
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``(doc_id, class_id)`` for each row of ``docs(doc_id, text)``.
 
@@ -276,10 +355,12 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     sketched = docs.select("doc_id", text_sketch("text").alias("s")).select("doc_id", "s.*").checkpoint()
     copies = sketched.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("id"))
-    texts = sketched.select(F.col("doc_id").alias("id"), "digest", "bands", "sketch").join(copies, ["id", "digest"], "left_semi")
-    links = bucket_links(texts.dropDuplicates(["id"])).checkpoint()
+    texts = sketched.withColumnRenamed("doc_id", "id").join(copies, ["id", "digest"], "left_semi").dropDuplicates(["id"])
+    links = bucket_links(texts).checkpoint()
     centres = star_centres(verified_links(links, docs))
-    classes = copies.join(centres, "id", "left").select("digest", F.coalesce("centre", "id").alias("class_id"))
+    joined = star_centres(missed_links(links, centres, texts.select("id", "n_words"), docs)).toDF("class", "first")
+    classes = copies.join(centres, "id", "left").select("digest", F.coalesce("centre", "id").alias("class"))
+    classes = classes.join(joined, "class", "left").select("digest", F.coalesce("first", "class").alias("class_id"))
     return sketched.select("doc_id", "digest").join(classes, "digest", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
     )

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tabulon.llm import near_duplicates as near
 from tests.llm.cases import odd_documents, prose
@@ -60,6 +61,24 @@ def test_classes_match_brute_force(spark, monkeypatch):
     assert found == brute_classes({r.doc_id: r.text for r in docs.collect()})
 
 
+@pytest.mark.parametrize("tile_texts", [512, 16])
+def test_pairs_just_above_the_threshold_among_many_just_below(spark, monkeypatch, tile_texts):
+    monkeypatch.setattr(near, "TILE_TEXTS", tile_texts)
+    monkeypatch.setattr(near, "COMPARED_TEXTS", tile_texts)
+    words = prose(70, 400).split()
+
+    def marked(*marks: int) -> str:
+        return " ".join(f"new{marks[i // 40]}" if i % 40 == 20 else word for i, word in enumerate(words))
+
+    texts = [marked(*[k] * 10) for k in range(60)]  # 0.78 from one another
+    for k in range(100, 108):
+        texts += [marked(k, k, *[k + 100] * 8), marked(k, k, *[k + 200] * 8)]  # 0.82 from each other
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = brute_classes(dict(enumerate(texts)))
+    assert len(set(want.values())) == 68
+    assert {r.doc_id: r.class_id for r in near.duplicate_classes(docs).collect()} == want
+
+
 def test_no_documents(spark):
     assert near.duplicate_classes(odd_documents(spark).limit(0)).count() == 0
     assert near.duplicate_classes(odd_documents(spark).where("doc_id < 3")).where("doc_id = class_id").count() == 3
