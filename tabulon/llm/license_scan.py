@@ -36,6 +36,13 @@ NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
     ("mpl-2", "mozilla public license v 2 0", "mozilla public license"),
 ]
+# The header of source files names the version after the publisher; all of it must stand there, as other licences share its parts.
+NOTICES += [
+    (label, header, header)
+    for label, name, version in [("agpl-3", "affero general", 3), ("gpl-2", "general", 2), ("gpl-3", "general", 3)]
+    for choice in ("either version", "version")
+    for header in [f"gnu {name} public license as published by the free software foundation {choice} {version} of the license"]
+]
 # Words of a notice that are looked up.
 RARE_WORDS = 3
 # Characters that separate words: ASCII other than letters and digits.

@@ -63,6 +63,17 @@ def test_licences(spark):
     assert license_scan.find_licenses(odd_documents(spark).limit(0)).count() == 0
 
 
+def test_licence_headers_of_source_files(spark):
+    header = "it under the terms of the GNU {} Public License as published by\n * the Free Software Foundation{} version {} of the License, or"
+    cases = [
+        ("General", ", either", 3, ["gpl-3"]), ("General", "; either", 2, ["gpl-2"]), ("General", ";", 2, ["gpl-2"]),
+        ("Affero General", ", either", 3, ["agpl-3"]), ("Lesser General", ", either", 3, ["lgpl"]),
+    ]
+    docs = odd_documents(spark, [header.format(*case[:3]) for case in cases])
+    found = {r.doc_id: r.labels for r in license_scan.find_licenses(docs).collect()}
+    assert [found[9 + i] for i in range(len(cases))] == [case[3] for case in cases]
+
+
 def test_url_rules_and_model(spark):
     urls = [
         None, "", "no scheme/path", "HTTP://A.Example.NET/en/x?y#z", "http://a.net", "http://net/", "x://b.example.com/de/1",
