@@ -27,7 +27,7 @@ RULES = [
 ]
 NGRAMS = (3, 4, 5)
 HASHED_FEATURES = 1 << 16
-# Host names that train the default model; all are made up.
+# Names that train the default model, as hosts and in paths; all are made up.
 WANTED_HOSTS = """
 archive atlas bakery biology blog.garden blog.kitchen books botany bridge cityhall climate college
 community cooking courier daily docs encyclopedia engineering essays farmers forum.history gallery
@@ -82,11 +82,27 @@ def default_labels(spark: SparkSession) -> DataFrame:
     """The built-in labelled addresses: ``url`` and ``label`` (1: unwanted).
 
     Every host stands under each ending, so an ending or a language tells nothing.
+    Every name also stands in paths on wanted hosts, where it alone decides, and
+    wanted names stand in paths on unwanted hosts, which stay unwanted.
     """
-    rows = [(name, float(label)) for label, names in enumerate((WANTED_HOSTS, UNWANTED_HOSTS)) for name in names]
-    ends = F.explode(F.array(*[F.lit(e) for e in (".example.com/en/1", ".example.net/fr/27", ".example.org/de/345")]))
-    hosts = spark.createDataFrame(rows, "name string, label double")
-    return hosts.select("label", "name", ends.alias("rest")).select(F.concat(F.lit("https://"), "name", "rest").alias("url"), "label")
+    ends = (".example.com", ".example.net", ".example.org")
+    rows = [
+        (f"https://{name}{end}{path}", float(label))
+        for label, names in enumerate((WANTED_HOSTS, UNWANTED_HOSTS))
+        for name in names
+        for end, path in zip(ends, ("/en/1", "/fr/27", "/de/345"))
+    ]
+
+    def on_hosts(hosts: list[str], names: list[str], label: float) -> None:
+        for i, name in enumerate(names):
+            word = name.split(".")[-1]
+            for k, path in enumerate((f"/{word}", f"/en/{word}/{i}", f"/{i}/{word}.html")):
+                rows.append((f"https://{hosts[(i + 29 * k) % len(hosts)]}{ends[(i + k) % 3]}{path}", label))
+
+    on_hosts(WANTED_HOSTS, WANTED_HOSTS, 0.0)
+    on_hosts(WANTED_HOSTS, UNWANTED_HOSTS, 1.0)
+    on_hosts(UNWANTED_HOSTS, WANTED_HOSTS, 1.0)
+    return spark.createDataFrame(rows, "url string, label double")
 
 
 def fit_url_model(labelled: DataFrame) -> PipelineModel:

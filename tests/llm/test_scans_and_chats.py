@@ -97,6 +97,17 @@ def test_url_model_on_held_out_hosts(spark):
     assert hits.toPandas().iloc[:, 0].mean() > 0.75
 
 
+def test_url_model_judges_paths(spark):
+    # Addresses made up for this test.
+    unwanted = ["/online-casino/free-spins", "/2024/cheap-pills-discount.html", "/en/casino/jackpot-bonus", "/blog/payday-loans-now"]
+    wanted = ["/history/old-bridges", "/2024/library-opening-hours.html", "/en/science/climate", "/blog/garden-in-spring"]
+    hosts = ["www.library.example.com", "city-museum.example.com", "university.example.com"]
+    rows = [(int(path in unwanted), f"https://{host}{path}") for host in hosts for path in unwanted + wanted]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    judged = url_filter.judge_urls(pages, url_filter.fit_url_model(url_filter.default_labels(spark)), [])
+    assert [r for r in judged.collect() if (r.verdict == "block") != (r.page_id == 1)] == []
+
+
 def test_chats_keep_only_maximal_conversations(spark):
     # Chat turns made up for this test.
     a, b, c = ("user", "hi"), ("assistant", "hello"), ("user", "bye")
