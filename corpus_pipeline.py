@@ -54,11 +54,18 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target sizes."""
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
-    mixed = mix_sources(sized, cycled_weights(sized))
-    copies = mixed.groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+    """Repeat or leave out documents so that sources reach their target sizes.
+
+    Each row is drawn for itself, also where ``doc_id`` is missing or repeated:
+    the rows are numbered and written once, so that their numbers stay.
+    """
+    path = table_path(spark, f"mix-{uuid.uuid4().hex}")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    sized = rows.select("doc_id", "source", word_count(F.col("text")).alias("size"), "_row").checkpoint()
+    mixed = mix_sources(sized, cycled_weights(sized), carry=("_row",))
+    copies = mixed.where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies"))
+    repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
     return repeated.select(*docs.columns)
 
 

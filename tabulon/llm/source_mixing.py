@@ -103,14 +103,14 @@ def capped_targets(sources: DataFrame, cap: float) -> DataFrame:
     return sources.withColumn("target", F.least(limit, F.lit(level) * F.col("weight")))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, cap: float = 3.0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, cap: float = 3.0, carry: tuple[str, ...] = ()) -> DataFrame:
     """How often each document enters a mix of sources with the given weights.
 
     ``docs`` has ``doc_id``, ``source`` and ``size``; ``weights`` has a row
     for each ``source`` (NULL is a source too), its ``weight``, and the
     source's ``source_size`` and ``n_docs``. Output: ``doc_id``, ``source``,
-    ``size``, ``source_size``, ``target`` and ``copies``. Repeated rows are
-    drawn one by one; a source without words takes nothing. A rerun gives the
+    ``size``, ``source_size``, ``target``, ``copies`` and the columns of ``docs``
+    named in ``carry``. Repeated rows are drawn one by one; a source without words takes nothing. A rerun gives the
     same mix.
     """
     checkpoint_root(docs.sparkSession)
@@ -121,7 +121,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, cap: float = 3.0) -> DataFr
     )
     # One source may hold much of the corpus, so its rows are spread for the join.
     counts = weights.select(key.alias("key"), "n_docs")
-    flying = hot_key_join(docs.select("doc_id", "source", "size", key.alias("key")), goals, "key", counts, "n_docs", task_rows=2 * BLOCK_DOCS).select(
+    flying = hot_key_join(docs.select("doc_id", "source", "size", *carry, key.alias("key")), goals, "key", counts, "n_docs", task_rows=2 * BLOCK_DOCS).select(
         "*", F.floor("rate").alias("whole"), (F.col("rate") - F.floor("rate")).alias("prob"),
         F.xxhash64("doc_id", F.lit("mix")).alias("order"),
     )
@@ -142,7 +142,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, cap: float = 3.0) -> DataFr
         flying = flown.where(open_).withColumn("blocks", fewer)
         most = -(-most * (LANDING_DOCS + 2) // BLOCK_DOCS)
     copies = (F.col("whole") + F.col("prob")).cast("long")
-    return settled.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return settled.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), *carry)
 
 
 def word_count(text: Column) -> Column:

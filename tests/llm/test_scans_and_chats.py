@@ -141,3 +141,14 @@ def test_pipeline_stages(spark, tmp_path):
     assert kept["quality rules"] == {4, 5, 6, *range(9, 39)}
     assert kept["near duplicates"] == kept["secrets"] == {4, 6, *range(9, 39)}
     assert kept["packing"] == kept["source mix"]
+
+
+def test_source_mix_draws_rows_without_or_with_repeated_ids(spark):
+    import corpus_pipeline
+
+    rows = [(None if i % 10 == 0 else i // 4, prose(i, 20 + i % 5), "abc"[i % 3]) for i in range(300)]
+    mixed = corpus_pipeline.mix_to_targets(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    total = sum(len(text.split()) for _, text, _ in rows)
+    for source, share in zip("abc", (1 / 6, 2 / 6, 3 / 6)):
+        assert abs(sum(len(r.text.split()) for r in mixed if r.source == source) - share * total) <= 25
+    assert {r.text for r in mixed if r.doc_id is None and r.source == "c"} == {text for i, text, source in rows if i is None and source == "c"}
