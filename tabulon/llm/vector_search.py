@@ -30,6 +30,12 @@ def scaled_codes(vector: Column, scale: int = 64) -> Column:
     return F.when(~odd, F.transform(number, lambda x: F.floor(x * scale).cast("long")))
 
 
+def padded(codes: Column, width: int | None) -> Column:
+    """``codes`` with zeros up to ``width`` entries, one at least."""
+    missing = F.greatest(F.lit(width or 1), F.lit(1)) - F.size(codes)
+    return F.concat(codes, F.array_repeat(F.lit(0), missing))
+
+
 def best_in_tile(queries: np.ndarray, query_ids: np.ndarray, shard: np.ndarray, ids: np.ndarray, k: int):
     """Row numbers and scores of each query's ``k`` best shard rows, best first.
 
@@ -77,19 +83,18 @@ def _packed(rows: DataFrame, tile: Column, names: tuple[str, str, str]) -> DataF
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` highest inner products for each query row of ``vectors(id, codes)``.
 
-    ``codes`` holds integers; rows where it is NULL take no part, shorter
-    vectors count as padded with zeros. Output: ``query_id``, ``rank`` from 1,
+    ``codes`` holds integers; rows where it or ``id`` is NULL take no part, shorter
+    vectors count as padded with zeros. Rows that repeat an ``id`` count as one
+    vector, the smallest of theirs. Output: ``query_id``, ``rank`` from 1,
     ``id`` and ``score``. Equal scores rank by the smaller id.
     """
     vectors = vectors.select("id", "codes", is_query.alias("is_query")).where(F.col("codes").isNotNull() & F.col("id").isNotNull())
-    rows, width = vectors.agg(F.count(F.lit(1)), F.max(F.size("codes"))).first()
-    width = max(1, width or 0)
-    padded = F.concat("codes", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("codes")))
-    vectors = vectors.withColumn("codes", padded)
+    rows, asked, width = vectors.agg(F.count(F.lit(1)), F.count_if("is_query"), F.max(F.size("codes"))).first()
+    vectors = vectors.groupBy("id").agg(F.min(padded(F.col("codes"), width)).alias("codes"), F.max("is_query").alias("is_query"))
     shards = -(-rows // SHARD_ROWS) or 1
     slot = F.xxhash64("id")
     shard = _packed(vectors, F.pmod(slot, F.lit(shards)), ("shard", "ids", "codes"))
-    tile = F.pmod(slot, F.lit(-(-rows // QUERY_ROWS) or 1))
+    tile = F.pmod(slot, F.lit(-(-asked // QUERY_ROWS) or 1))
     queries = _packed(vectors.where("is_query"), tile, ("tile", "query_ids", "query_codes"))
     # Every query block meets every shard once.
     sent = queries.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
