@@ -17,13 +17,15 @@ import functools
 import json
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from tabulon.llm.token_counts import tokenizer_file
 from tabulon.sources.readers import table_file
@@ -52,18 +54,35 @@ def byte_letters() -> dict[str, int]:
 
 
 @functools.lru_cache(maxsize=2)
-def byte_level_encoding(definition: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """Encoder for a byte-level BPE tokenizer file, and which ids end a sentence or line.
+def byte_level_encoding(definition: str) -> tuple[Callable[[str], np.ndarray], np.ndarray]:
+    """A function from text to ids for a byte-level BPE tokenizer file, and which ids end a sentence or line.
 
-    In these vocabularies a token's id is also its merge rank, which is all
-    the faster encoder needs.
+    Where a token's id is also its merge rank, a faster encoder does most of
+    the work. It refuses very long runs of blanks; those texts, and other
+    vocabularies, are left to the library that the file is made for.
     """
     content, letters = json.loads(definition), byte_letters()
+    library = Tokenizer.from_str(definition)
+    library.no_padding()
+    library.no_truncation()
+    vocabulary = content["model"]["vocab"]
     special = {t["content"]: t["id"] for t in content["added_tokens"]}
-    ranks = {bytes(map(letters.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
+    ranks = {bytes(map(letters.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
     ends = np.zeros(max([*ranks.values(), *special.values()]) + 1, bool)
     ends[[i for token, i in ranks.items() if token.endswith((b".", b"!", b"?", b"\n"))]] = True
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), ends
+    merges = [m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"]]
+    merged = [vocabulary["".join(m)] for m in merges]
+    fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special) if merged == sorted(merged) else None
+
+    def encode(text: str) -> np.ndarray:
+        if fast:
+            try:
+                return fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                pass
+        return np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode, ends
 
 
 def plan_cuts(places: np.ndarray, penalties: np.ndarray, size: int = SEQUENCE) -> list[int]:
@@ -158,30 +177,26 @@ def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     A document is its text's ids (a byte-level BPE tokenizer file's, without
     added special tokens) and the end id 1; a missing or empty text is the end
     id alone. Output: one row per piece, as in ``PIECES``; ``offset`` is the
-    piece's place in its sequence. Rows that repeat a ``doc_id`` are packed
-    each. Sequence ids are unique but not consecutive across partitions.
+    piece's place in its sequence. Rows that repeat a ``doc_id``, or have none,
+    are packed each. Sequence ids are unique but not consecutive across partitions.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, sentence_end = byte_level_encoding(definition)
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, sentence_end = byte_level_encoding(definition)
 
-        def documents() -> Iterator[tuple[int, np.ndarray]]:
+        def documents() -> Iterator[tuple[int | None, np.ndarray]]:
             for batch in batches:
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    ids = encoding.encode_to_numpy(text or "", allowed_special="all")
-                    yield doc_id, np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
-
-        columns, rows = [c.split()[0] for c in PIECES.split(", ")], []
-        for piece in pack_documents(documents(), sentence_end, TaskContext.get().partitionId() << 40):
-            rows.append(piece)
-            if len(rows) == 10_000:
-                yield pd.DataFrame(rows, columns=columns)
-                rows = []
-        yield pd.DataFrame(rows, columns=columns)
-
-    return docs.select("doc_id", "text").mapInPandas(packed, PIECES)
+                for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                    yield doc_id.as_py(), np.append(encode(text.as_py() or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+
+        names = [c.split()[0] for c in PIECES.split(", ")]
+        pieces = pack_documents(documents(), sentence_end, TaskContext.get().partitionId() << 40)
+        while rows := list(islice(pieces, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], names)
+
+    return docs.select("doc_id", "text").mapInArrow(packed, PIECES)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

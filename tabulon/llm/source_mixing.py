@@ -72,13 +72,40 @@ def land(prob: np.ndarray, size: np.ndarray) -> None:
     prob[left] = picks[np.argmin(words + 0.01 * count * max(size[left].mean(), 1.0))]
 
 
+def exchange(prob: np.ndarray, size: np.ndarray, words: float) -> None:
+    """Swap the one document taken for one left out that brings the total nearest to ``words``, in place.
+
+    A large document can stay undecided to the end, and then no choice among
+    the last few reaches the total. Taking or dropping a single document counts
+    as a swap with nothing.
+    """
+    short = words - prob @ size
+    out = np.flatnonzero(prob == 0)
+    out = out[np.argsort(size[out], kind="stable")]
+    drop, take = np.append(np.flatnonzero(prob == 1), -1), np.concatenate(([-1], out))
+    freed, gained = np.append(size[drop[:-1]], 0.0), np.concatenate(([0.0], size[out]))
+    at = np.searchsorted(gained, freed + short)
+    choices = np.stack((np.clip(at - 1, 0, len(take) - 1), np.clip(at, 0, len(take) - 1)))
+    off = np.abs(short + freed - gained[choices])
+    which, pair = np.unravel_index(np.argmin(off), off.shape)
+    if off[which, pair] < abs(short):
+        for place, value in ((drop[pair], 0.0), (take[choices[which, pair]], 1.0)):
+            if place >= 0:
+                prob[place] = value
+
+
 def _settle(block: pd.DataFrame) -> pd.DataFrame:
     block = block.sort_values(["order", "doc_id", "size"], ignore_index=True)
+    # The smallest documents are kept for the landing: they fill any gap.
+    small = np.argsort(block["size"].to_numpy(), kind="stable")[:LANDING_DOCS]
+    block = pd.concat((block.drop(index=small), block.iloc[small]), ignore_index=True)
     prob, size = block["prob"].to_numpy(float).copy(), block["size"].to_numpy(float)
-    rng = np.random.default_rng(abs(int(block["order"].iloc[0])))
+    words = prob @ size
+    rng = np.random.default_rng(abs(int(block["order"].min())))
     cube_flight(prob, size, rng, max(0, len(block) - LANDING_DOCS))
     if block["blocks"].iloc[0] == 1:
         land(prob, size)
+        exchange(prob, size, words)
     return block.assign(prob=prob)
 
 
@@ -123,7 +150,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, cap: float = 3.0, carry: tu
     counts = weights.select(key.alias("key"), "n_docs")
     flying = hot_key_join(docs.select("doc_id", "source", "size", *carry, key.alias("key")), goals, "key", counts, "n_docs", task_rows=2 * BLOCK_DOCS).select(
         "*", F.floor("rate").alias("whole"), (F.col("rate") - F.floor("rate")).alias("prob"),
-        F.xxhash64("doc_id", F.lit("mix")).alias("order"),
+        F.xxhash64("doc_id", "size", *carry).alias("order"),
     )
     most = weights.agg(F.max(F.ceil(F.col("n_docs") / BLOCK_DOCS))).first()[0] or 1
     settled = None

@@ -22,8 +22,9 @@ from tabulon.sources.readers import table_file
 
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
-# Pieces that a worker remembers before it starts anew.
-CACHED_PIECES = 400_000
+# Pieces that a worker remembers before it starts anew, and how long they may be:
+# where blanks are rare, a piece can be a whole paragraph.
+CACHED_PIECES, CACHED_LETTERS = 400_000, 48
 # Texts whose pieces are held at once.
 _TEXTS = 128
 
@@ -73,9 +74,11 @@ def count_tokens(texts: list[str], definition: str, frequent: dict[str, int], ca
         if len(cache) + len(missing) > CACHED_PIECES:
             cache.clear()
             missing = list(rare)
-        cache.update(encoded_lengths(definition, missing))
+        new = encoded_lengths(definition, missing)
+        long = {piece: new.pop(piece) for piece in missing if len(piece) > CACHED_LETTERS}
+        cache.update(new)
         for pieces in split:
-            counts.append(sum(frequent[p] if p in frequent else cache[p] for p in pieces))
+            counts.append(sum(frequent[p] if p in frequent else cache[p] if p in cache else long[p] for p in pieces))
     return counts
 
 

@@ -34,7 +34,7 @@ community cooking courier daily docs encyclopedia engineering essays farmers for
 geography guide harbour health herald history hospital institute journal kitchen language law letters
 library literature m.news magazine maps mathematics medicine mountain museum music nature news notes
 observer orchestra parks philosophy physics poetry post press recipes research review school science
-society sports stories study teachers theatre thehistory theriver thether thinking times tions town
+society sports stories study teachers theatre theology theory therapy thesis thinking times tourism town
 travel university weather wiki www.library www.nature www.reader www.school www.science writers
 """.split()
 UNWANTED_HOSTS = """
