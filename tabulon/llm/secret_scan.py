@@ -6,8 +6,9 @@ characters, and the token must pass as random: even use of the alphabet
 (chi-squared), number of runs above and below the middle of the alphabet, and
 no correlation between neighbours. Ordinary text repeats some letters far more
 often, the more visibly the longer it is, so each token also gets the
-probability that text of its length would look this even. Tokens are reported
-at a false-discovery rate controlled over the whole corpus.
+probability that text of its length would look this even and mix letters and
+digits this thoroughly. Tokens are reported at a false-discovery rate controlled
+over the whole corpus.
 
 Everything is built from Spark's own functions; no Python runs on the data.
 """
@@ -15,6 +16,7 @@ Everything is built from Spark's own functions; no Python runs on the data.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,46 +38,75 @@ ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LO
 # at least 1.9 times as often as in even use.
 TEXT_REPEATS, TEXT_UNEVENNESS = 0.066, 1.9
 FALSE_DISCOVERIES = 0.01
-_SPANS = "array<struct<start:int,end:int,value:string>>"
+# In ordinary text, letters turn to digits or back this often per character.
+TEXT_TURNS = 0.1
+_SPANS = "array<struct<start:int,end:int,from_byte:int,to_byte:int,value:string>>"
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(items: Column, kind: str, join: Callable[[Column, Column], Column]) -> Column:
+    """Each entry of an array of type ``kind`` joined with all before it.
+
+    Every step joins entries twice as far apart, so n entries take n log n
+    steps; growing an array entry by entry would take n squared.
+    """
+    widths = F.array(*[F.lit(1 << bit) for bit in range(31)])
+
+    def step(a: Column, width: Column) -> Column:
+        wider = F.transform(a, lambda x, i: F.when(i < width, x).otherwise(join(F.get(a, i - width), x)))
+        return F.when(F.size(a) > width, wider).otherwise(a).cast(f"array<{kind}>")
+
+    return F.aggregate(widths, items.cast(f"array<{kind}>"), step)
 
 
 def found_spans(text: Column, pattern: str, likely: Column, value_group: int = 0) -> Column:
-    """Matches of ``pattern`` as an array of (start, end, value), in code points.
+    """Matches of ``pattern`` as an array of (start, end, from_byte, to_byte, value).
 
-    ``value`` is the given group. The texts between the matches give their
-    positions. ``likely`` must hold wherever the pattern matches; it saves the
-    work on other texts.
+    Positions count code points, and UTF-8 bytes; ``value`` is the given group.
+    ``likely`` must hold wherever the pattern matches; it saves the work on
+    other texts.
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(whole))
-    parts = F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), value.alias("value"))
-    none = F.array().cast(_SPANS)
 
-    def place(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.length(part["gap"])
-        end = start + F.length(part["whole"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value")))
-        return F.struct(end.alias("at"), F.concat(seen["spans"], span).cast(_SPANS).alias("spans"))
+    def spans(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda p: F.struct(
+            (F.length(p["gap"]) + F.length(p["whole"])).alias("n"), (F.octet_length(p["gap"]) + F.octet_length(p["whole"])).alias("b")
+        ))
+        ends = running(sizes, "struct<n:int,b:int>", lambda x, y: F.struct((x["n"] + y["n"]).alias("n"), (x["b"] + y["b"]).alias("b")))
+        return F.zip_with(parts, ends, lambda p, e: F.struct(
+            (e["n"] - F.length(p["whole"])).alias("start"), e["n"].alias("end"),
+            (e["b"] - F.octet_length(p["whole"])).alias("from_byte"), e["b"].alias("to_byte"), p["value"].alias("value"),
+        ))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(likely, F.aggregate(parts, start, place, lambda seen: seen["spans"])).otherwise(none)
+    parts = F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), value.alias("value"))
+    return F.when(likely, let(parts, spans).cast(_SPANS)).otherwise(F.array().cast(_SPANS))
 
 
 def _labelled(spans: Column, kind: str) -> Column:
     place = F.lit(KINDS.index(kind))
-    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), place.alias("kind"), s["end"].alias("end")))
+    return F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), place.alias("kind"), s["end"].alias("end"), s["from_byte"].alias("from_byte"), s["to_byte"].alias("to_byte")
+    ))
 
 
-def with_known_secrets(docs: DataFrame) -> DataFrame:
-    """Add ``known``: spans (start, kind, end) of assignments, access keys and hex strings."""
-    text = F.coalesce("text", F.lit(""))
+def known_secrets(text: Column) -> Column:
+    """Sorted spans (start, kind, end, from_byte, to_byte) of assignments, access keys and hex strings."""
+    text = F.coalesce(text, F.lit(""))
     assign = F.filter(found_spans(text, ASSIGNMENT, text.rlike("(?i)" + KEYWORDS), 2), lambda s: F.length(s["value"]) >= 6)
     access = F.filter(found_spans(text, ACCESS_KEY, text.contains("AKIA")), lambda s: F.length(s["value"]) >= 20)
     hexes = found_spans(text, HEX, text.rlike(HEX))
-    return docs.withColumn(
-        "known", F.array_sort(F.concat(_labelled(assign, "assign"), _labelled(access, "access"), _labelled(hexes, "hex")))
-    )
+    return F.array_sort(F.concat(_labelled(assign, "assign"), _labelled(access, "access"), _labelled(hexes, "hex")))
+
+
+def with_known_secrets(docs: DataFrame) -> DataFrame:
+    """Add ``known``: the :func:`known_secrets` of each text."""
+    return docs.withColumn("known", known_secrets(F.col("text")))
 
 
 def text_probability(token: Column) -> Column:
@@ -118,7 +149,13 @@ def text_probability(token: Column) -> Column:
         z = (chi - free - (n - 1) * excess) / F.sqrt(2 * free + 4 * (n - 1) * excess)
         # The normal distribution function, to about 0.0002; far tails level off at 1e-12.
         tail = 1 / (1 + F.exp(F.least(-(1.5976 * z + 0.07056 * z * z * z), F.lit(27.6))))
-        return F.when(random, tail).otherwise(1.0)
+        # Chernoff's bound of the chance that text turns between letters and digits this often.
+        turns = F.regexp_count(t["token"], F.lit("(?<=[0-9])[+/]*(?=[A-Za-z])|(?<=[A-Za-z])[+/]*(?=[0-9])")).cast("double")
+        usual = TEXT_TURNS * n
+        often = F.when(turns > usual, F.exp(F.greatest(turns - usual - turns * F.log(turns / usual), F.lit(-27.6)))).otherwise(1.0)
+        # Fisher's combination of the two.
+        both = tail * often
+        return F.when(random, both * (1 - F.log(both))).otherwise(1.0)
 
     parts = F.array(F.struct(
         token.alias("token"), alphabet.alias("alphabet"),
@@ -133,15 +170,15 @@ def _strength(probability: Column) -> Column:
     return F.floor(-10 * F.log10(probability)).cast("int")
 
 
-def with_tokens(docs: DataFrame) -> DataFrame:
-    """Add ``tokens``: long tokens that mix letters and digits, as (start, end, strength)."""
-    text = F.coalesce("text", F.lit(""))
+def tested_tokens(text: Column) -> Column:
+    """Long tokens that mix letters and digits, as (start, end, from_byte, to_byte, strength)."""
+    text = F.coalesce(text, F.lit(""))
     spans = F.filter(
         found_spans(text, TOKEN, text.rlike(TOKEN)), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
     )
-    return docs.withColumn("tokens", F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), _strength(text_probability(s["value"])).alias("strength")
-    )))
+    return F.transform(spans, lambda s: F.struct(
+        *[s[f].alias(f) for f in ("start", "end", "from_byte", "to_byte")], _strength(text_probability(s["value"])).alias("strength")
+    ))
 
 
 def discovery_cutoff(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> int:
@@ -150,7 +187,7 @@ def discovery_cutoff(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> int:
     Benjamini and Hochberg's procedure over all tested tokens of the corpus,
     from their counts per strength (121 rows at most reach the driver).
     """
-    tested = with_tokens(docs.select("text")).select(F.explode("tokens.strength").alias("strength"))
+    tested = docs.select(F.explode(tested_tokens(F.col("text"))["strength"]).alias("strength"))
     counts = dict(tested.groupBy("strength").count().collect())
     total, reported, cutoff = sum(counts.values()), 0, 1000
     for strength in sorted(counts, reverse=True):
@@ -160,37 +197,60 @@ def discovery_cutoff(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> int:
     return cutoff
 
 
+def all_secrets(known: Column, tokens: Column, cutoff: int) -> Column:
+    """``known`` spans and the random ``tokens`` of at least the strength ``cutoff`` that overlap none of them, sorted."""
+    random = _labelled(F.filter(tokens, lambda t: t["strength"] >= cutoff), "random")
+    token, last = KINDS.index("random"), 2**31 - 1
+
+    def apart(spans: Column) -> Column:
+        # How far known spans before this one reach, and where the next one starts.
+        ends = F.transform(spans, lambda s: F.when(s["kind"] == token, 0).otherwise(s["end"]))
+        starts = F.transform(F.reverse(spans), lambda s: F.when(s["kind"] == token, last).otherwise(s["start"]))
+        around = F.struct(
+            spans.alias("spans"), running(ends, "int", F.greatest).alias("reach"), F.reverse(running(starts, "int", F.least)).alias("next")
+        )
+        return let(around, lambda a: F.filter(
+            a["spans"],
+            lambda s, i: (s["kind"] != token) | ((F.get(a["reach"], i) <= s["start"]) & (F.get(a["next"], i) >= s["end"])),
+        ))
+
+    return let(random, lambda r: F.when(F.size(r) == 0, known).otherwise(let(F.array_sort(F.concat(known, r)), apart)))
+
+
 def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
-    """Add ``known`` and ``secrets`` (all spans), each sorted arrays of (start, kind, end).
+    """Add ``known`` and ``secrets`` (all spans), each sorted arrays of (start, kind, end, from_byte, to_byte).
 
     ``kind`` is a place in ``KINDS``. Tokens that overlap a known span aren't
-    reported again. Missing and empty texts have no secrets.
+    reported again. Missing and empty texts have no secrets. Columns of these
+    two names are replaced.
     """
     cutoff = discovery_cutoff(docs, rate)
-    scanned = with_tokens(with_known_secrets(docs))
-    random = F.filter(
-        "tokens",
-        lambda t: (t["strength"] >= cutoff)
-        & ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])),
-    )
-    return scanned.withColumn("secrets", F.array_sort(F.concat("known", _labelled(random, "random")))).drop("tokens")
+    return with_known_secrets(docs).withColumn("secrets", all_secrets(F.col("known"), tested_tokens(F.col("text")), cutoff))
 
 
 def mask_spans(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """``text`` with each of the sorted ``spans`` replaced by ``mask``; overlapping spans as one."""
-    kind = "array<struct<start:int,end:int>>"
-
-    def join(merged: Column, s: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
-        return F.when(
-            s["start"] < last["end"], F.concat(F.slice(merged, F.lit(1), F.size(merged) - 1), F.array(longer))
-        ).otherwise(F.concat(merged, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))).cast(kind)
-
-    apart = F.aggregate(spans, F.array().cast(kind), join)
-    begins = F.concat(F.array(F.lit(0)), apart["end"])
-    ends = F.concat(apart["start"], F.array(F.length(text)))
-    return F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(text, a + 1, b - a)), mask)
+    """``text`` with each of the sorted ``spans`` (from_byte, to_byte) replaced by ``mask``; overlapping spans as one."""
+    # Bytes are cut out by position without reading what lies before them.
+    known = F.struct(
+        text.cast("binary").alias("bytes"), spans.alias("spans"), running(F.transform(spans, lambda s: s["to_byte"]), "int", F.greatest).alias("reach")
+    )
+
+    def masked(t: Column) -> Column:
+        def before(s: Column, i: Column) -> Column:
+            end = F.coalesce(F.get(t["reach"], i - 1), F.lit(0))
+            return F.when(s["from_byte"] >= end, F.substring(t["bytes"], end + 1, s["from_byte"] - end).cast("string"))
+
+        end = F.coalesce(F.try_element_at(t["reach"], F.lit(-1)), F.lit(0))
+        rest = F.substring(t["bytes"], end + 1, F.octet_length(t["bytes"])).cast("string")
+        return F.array_join(F.concat(F.transform(t["spans"], before), F.array(rest)), mask)
+
+    return let(known, masked)
+
+
+def masked_text(text: Column, cutoff: int) -> Column:
+    """``text`` with its secrets masked; unchanged if it has none."""
+    spans = all_secrets(known_secrets(text), tested_tokens(text), cutoff)
+    return let(spans, lambda s: F.when(F.size(s) > 0, mask_spans(text, s)).otherwise(text))
 
 
 def spans_text(spans: Column) -> Column:

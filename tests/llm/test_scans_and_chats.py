@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabulon.llm import chat_format, license_scan, secret_scan, url_filter
@@ -43,10 +45,36 @@ def test_random_tokens_are_found_and_plain_ones_left(spark):
 
 
 def test_masking(spark):
-    spans = "array<struct<start:int,kind:int,end:int>>"
-    rows = [("0123456789", [(1, 0, 4), (2, 2, 3), (3, 2, 6), (8, 0, 10)]), ("é😀x", [(1, 0, 2)]), ("", []), ("ab", [])]
+    spans = "array<struct<from_byte:int,to_byte:int>>"
+    rows = [("0123456789", [(1, 4), (2, 3), (3, 6), (8, 10)]), ("é😀x", [(2, 6)]), ("", []), ("ab", []), ("abcd", [(0, 2), (2, 4)])]
     out = spark.createDataFrame(rows, f"t string, s {spans}").select(secret_scan.mask_spans(F.col("t"), F.col("s"), "#"))
-    assert [r[0] for r in out.collect()] == ["0#67#", "é#x", "", "ab"]
+    assert [r[0] for r in out.collect()] == ["0#67#", "é#x", "", "ab", "##"]
+
+
+def test_time_follows_the_number_of_matches(spark):
+    # Hex strings made up for this test.
+    keys = " ".join(f"é {i:032x}" for i in range(40_000))
+    docs = spark.createDataFrame([(0, keys[: 35 * 2_000]), (1, keys)], "doc_id long, text string").repartition(2)
+    seconds = []
+    for i in (0, 1):
+        own = docs.where(F.col("doc_id") == i)
+        begin = time.monotonic()
+        masked, n = own.select(secret_scan.masked_text(F.col("text"), 30), F.size(secret_scan.known_secrets(F.col("text")))).first()
+        seconds.append(time.monotonic() - begin)
+        assert n == masked.count("[SECRET]") == [2_000, 40_000][i] and masked.count("é") == n
+    assert seconds[1] < 30
+
+
+@pytest.mark.parametrize("alphabet, n", [("0123456789ABCDEF", 40), ("0123456789abcdef", 40), (secret_scan.ALPHABETS[-1], 40), (secret_scan.ALPHABETS[-1], 32)])
+def test_most_random_keys_are_found(spark, alphabet, n):
+    # Keys made up for this test, among as many plain tokens.
+    keys = [random_key(i, alphabet, n) for i in range(400)]
+    plain = [f"{prose(i, 3).replace(' ', '-').replace('.', '')}-international-{2000 + i}" for i in range(400)]
+    docs = spark.createDataFrame([(i, f"see {k} here") for i, k in enumerate(keys + plain)], "doc_id long, text string")
+    cutoff = secret_scan.discovery_cutoff(docs)
+    strong = F.exists(secret_scan.tested_tokens(F.col("text")), lambda t: t["strength"] >= cutoff)
+    found = {r[0] for r in docs.where(strong).select("doc_id").collect()}
+    assert sum(i < 400 for i in found) >= 360 and sum(i >= 400 for i in found) <= 8
 
 
 def test_licences(spark):
