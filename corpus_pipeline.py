@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tabulon.llm.near_duplicates import duplicate_classes
 from tabulon.llm.packing import TOKENIZER, pack
 from tabulon.llm.quality_rules import fit_rules, judge
-from tabulon.llm.secret_scan import find_secrets, mask_spans
+from tabulon.llm.secret_scan import discovery_cutoff, masked_text
 from tabulon.llm.source_mixing import cycled_weights, mix_sources, word_count
 from tabulon.llm.token_counts import tokenizer_file
 from tabulon.session import table_path
@@ -44,13 +44,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; ``n_chars`` follows the new text. All documents stay."""
-    spans = F.transform("secrets", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
-    text = F.when(F.size("secrets") > 0, mask_spans(F.col("text"), spans)).otherwise(F.col("text"))
-    masked = find_secrets(docs).withColumn("text", text)
+    # Columns keep their names inside a struct, so none can clash.
+    masked = docs.select(F.struct("*").alias("doc"), masked_text(F.col("text"), discovery_cutoff(docs)).alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        masked = masked.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+        length = F.when(F.col("text") != F.col("doc.text"), F.length("text")).otherwise(F.col("doc.n_chars"))
+        new["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
+    return masked.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
