@@ -239,10 +239,15 @@ def bucket_links(texts: DataFrame) -> DataFrame:
     )
 
 
-def verified_links(links: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The ``links(a, b)`` whose texts in ``docs(doc_id, text)`` are similar enough."""
+def linked_cells(links: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(id, cells)`` for the texts in ``docs(doc_id, text)`` that ``links(a, b)`` name."""
     ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    cells = docs.where(F.length("text") > 0).join(ends, "doc_id", "left_semi").select("doc_id", text_cells("text").alias("cells"))
+    linked = docs.where(F.length("text") > 0).join(ends, "doc_id", "left_semi")
+    return linked.select(F.col("doc_id").alias("id"), text_cells("text").alias("cells")).where(F.length("cells") > 0).dropDuplicates(["id"])
+
+
+def verified_links(links: DataFrame, cells: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The ``links(a, b)`` between texts whose ``cells(id, cells)`` are similar enough."""
     both = links.join(cells.toDF("a", "cells_a"), "a").join(cells.toDF("b", "cells_b"), "b")
     return both.where(cell_similarity("cells_a", "cells_b") >= similarity).select("a", "b")
 
@@ -300,10 +305,11 @@ def _crossing(tile: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def missed_links(links: DataFrame, centres: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+def missed_links(links: DataFrame, centres: DataFrame, texts: DataFrame, cells: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of classes that similar texts join though the ``links`` between them failed.
 
-    ``centres(id, centre)`` are the classes so far, ``texts(id, n_words)`` all texts.
+    ``centres(id, centre)`` are the classes so far, ``texts(id, n_words)`` all texts
+    and ``cells(id, cells)`` those of the texts with links, failed ones included.
     Classes that failed links connect form a group. Its largest class is not
     compared with itself, so a few texts beside a large class cost little.
     """
@@ -333,10 +339,8 @@ def missed_links(links: DataFrame, centres: DataFrame, texts: DataFrame, docs: D
         F.sequence(F.lit(0).cast("long"), last), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
     )
     members = near.join(layout, "group").withColumn("own", own).select("id", "class", "group", "own", F.explode(tiles).alias("tile"))
-    cells = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").where(F.length("text") > 0)
     return (
-        members.join(cells.select(F.col("doc_id").alias("id"), text_cells("text").alias("cells")), "id")
-        .where(F.length("cells") > 0)
+        members.join(cells, "id")
         .select("group", "tile", "class", (F.col("own") == F.col("tile.i")).alias("asking"), "cells")
         .groupBy("group", "tile")
         .applyInPandas(_crossing, "a long, b long")
@@ -357,8 +361,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     copies = sketched.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("id"))
     texts = sketched.withColumnRenamed("doc_id", "id").join(copies, ["id", "digest"], "left_semi").dropDuplicates(["id"])
     links = bucket_links(texts).checkpoint()
-    centres = star_centres(verified_links(links, docs))
-    joined = star_centres(missed_links(links, centres, texts.select("id", "n_words"), docs)).toDF("class", "first")
+    cells = linked_cells(links, docs).checkpoint()
+    centres = star_centres(verified_links(links, cells))
+    joined = star_centres(missed_links(links, centres, texts.select("id", "n_words"), cells)).toDF("class", "first")
     classes = copies.join(centres, "id", "left").select("digest", F.coalesce("centre", "id").alias("class"))
     classes = classes.join(joined, "class", "left").select("digest", F.coalesce("first", "class").alias("class_id"))
     return sketched.select("doc_id", "digest").join(classes, "digest", "left").select(

@@ -171,6 +171,25 @@ def test_pipeline_stages(spark, tmp_path):
     assert kept["packing"] == kept["source mix"]
 
 
+def test_stages_keep_rows_that_share_an_id_and_columns_of_any_name(spark):
+    import corpus_pipeline
+
+    # A key made up for this test.
+    key = random_key(2, "0123456789abcdef", 40)
+    texts = [(5, prose(200)), (5, prose(201)), (3, prose(201)), (7, prose(202)), (7, prose(202)), (None, prose(203)), (None, prose(204) + f" token = {key}"), (8, None), (8, "")]
+    rows = [(i, text, "a", "known", ["tokens"], 1, 2, 3, 4) for i, text in texts]
+    names = "doc_id long, text string, source string, known string, tokens array<string>, secrets int, row int, doc int, copies int"
+    docs = spark.createDataFrame(rows, names)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    want = [prose(i) for i in (200, 201, 202, 203)] + [prose(204) + f" token = {key}", None, ""]
+    assert kept.columns == docs.columns and sorted(map(str, (r.text for r in kept.collect()))) == sorted(map(str, want))
+    masked = corpus_pipeline.mask_secrets(spark, docs, "")
+    assert masked.columns == docs.columns and masked.drop("text").exceptAll(docs.drop("text")).count() == 0
+    changed = masked.exceptAll(docs).collect()
+    assert len(changed) == 1 and changed[0].text == prose(204) + " [SECRET]"
+    assert corpus_pipeline.mix_to_targets(spark, docs, "").columns == docs.columns
+
+
 def test_source_mix_draws_rows_without_or_with_repeated_ids(spark):
     import corpus_pipeline
 
