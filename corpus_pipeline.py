@@ -36,10 +36,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return judge(docs, rules, "_judged").where("_judged.kept").select(*docs.columns)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``(row, doc)``: the documents as structs, with numbers that stay, as they are written once.
+
+    A ``doc_id`` may be missing or repeated; a row number never is.
+    """
+    path = table_path(spark, f"rows-{uuid.uuid4().hex}")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    repeats = duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first row of each group of near duplicates.
+
+    Rows are compared by their texts alone: different documents that share a
+    ``doc_id`` all stay, and of a repeated row one stays.
+    """
+    rows = numbered(spark, docs)
+    repeats = duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text")).where("doc_id != class_id")
+    return rows.join(repeats.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,17 +71,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target sizes.
 
-    Each row is drawn for itself, also where ``doc_id`` is missing or repeated:
-    the rows are numbered and written once, so that their numbers stay.
+    Each row is drawn for itself, also where ``doc_id`` is missing or repeated.
     """
-    path = table_path(spark, f"mix-{uuid.uuid4().hex}")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    sized = rows.select("doc_id", "source", word_count(F.col("text")).alias("size"), "_row").checkpoint()
-    mixed = mix_sources(sized, cycled_weights(sized), carry=("_row",))
-    copies = mixed.where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies"))
-    repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-    return repeated.select(*docs.columns)
+    rows = numbered(spark, docs)
+    sized = rows.select("doc.doc_id", "doc.source", word_count(F.col("doc.text")).alias("size"), "row").checkpoint()
+    mixed = mix_sources(sized, cycled_weights(sized), carry=("row",))
+    copies = mixed.where("copies > 0").select("row", F.array_repeat(F.lit(0), F.col("copies").cast("int")).alias("copies"))
+    return rows.join(copies, "row").select("doc", F.explode("copies")).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
