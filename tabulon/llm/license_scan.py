@@ -1,19 +1,19 @@
 """Licence notices in texts, found through a positional index of rare words.
 
-Each known notice is indexed by its words and their places. For a corpus, the
-notice words that occur in the fewest documents are looked up: if the places
-where they stand in a text agree on where the notice would begin, the notice's
-key phrase is verified there. Short fixed phrases are found by their words.
-Only Spark's own functions run on the data.
+Every known notice and phrase is indexed by those of its words that occur in the
+fewest documents of the corpus, each with its place in the notice. These words
+are looked up in a table of postings wherever they stand in a text. Where they
+agree on the place at which a notice would begin, its key phrase is verified.
+Only Spark's own functions run on the data, and the table may hold any number of
+notices.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabulon.llm.arrays import let
 from tabulon.session import checkpoint_root
 from tabulon.sources.readers import table_file
 
@@ -43,98 +43,109 @@ NOTICES += [
     for choice in ("either version", "version")
     for header in [f"gnu {name} public license as published by the free software foundation {choice} {version} of the license"]
 ]
-# Words of a notice that are looked up.
-RARE_WORDS = 3
+# Words of a notice that are looked up; all of them must stand in place.
+RARE_WORDS = 2
 # Characters that separate words: ASCII other than letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def _places(words: Column, phrase: str) -> Column:
-    """Places (from 0) where the words of ``phrase`` stand in a row."""
-    parts = phrase.split()
-
-    def starts(word: Column, i: Column) -> Column:
-        rest = [F.coalesce(F.get(words, i + k) == part, F.lit(False)) for k, part in enumerate(parts[1:], 1)]
-        return F.when(reduce(Column.__and__, rest, word == parts[0]), i)
+def text_words(text: Column) -> Column:
+    """The words of a text, A-Z in lower case; none if it is missing."""
+    spaced = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), BETWEEN, " "))
+    lowered = F.translate(spaced, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(lowered, " "))
 
-    return F.filter(F.transform(words, starts), lambda i: i.isNotNull())
 
+def notice_table(spark: SparkSession) -> DataFrame:
+    """``(notice, label, is_phrase, parts, key_place, key_size)``: what to look for.
 
-def _moved(places: Column, back: int) -> Column:
-    return F.transform(places, lambda p: p - back)
+    ``parts`` are the words, of which ``key_size`` from ``key_place`` on must
+    all stand in a text. Of a phrase, every word must.
+    """
+    rows = []
+    for label, notice, key in [(label, phrase, None) for phrase, label in PHRASES.items()] + NOTICES:
+        parts, must = notice.split(), (key or notice).split()
+        place = next(i for i in range(len(parts)) if parts[i : i + len(must)] == must)
+        rows.append((len(rows), label, key is None, parts, place, len(must)))
+    return spark.createDataFrame(rows, "notice int, label string, is_phrase boolean, parts array<string>, key_place int, key_size int")
 
 
-def with_words(docs: DataFrame) -> DataFrame:
-    """Add ``n_words``, and ``words`` for the texts that hold a phrase or a notice's key phrase.
+def rare_postings(docs: DataFrame, notices: DataFrame) -> DataFrame:
+    """``(word, notice, place, needed)``: the words of each notice that the fewest of all ``docs(text)`` hold.
 
-    A-Z count as a-z. Other texts get NULL ``words``: nothing can be found in them.
+    ``needed`` is how many of its words are listed. Words that no document
+    holds are left out.
     """
-    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), BETWEEN, " "))
-    counted = docs.withColumn("_spaced", F.concat(F.lit(" "), spaced, F.lit(" ")))
-    text = F.col("_spaced")
-    n = F.when(text == "  ", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) - 1)
-    wanted = sorted({*PHRASES, *(key for _, _, key in NOTICES)})
-    likely = text.rlike("(?i) (" + "|".join(wanted) + ") ")
-    lowered = F.translate(F.trim(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return counted.withColumns({"n_words": n.cast("long"), "words": F.when(likely, F.split(lowered, " "))}).drop("_spaced")
-
-
-def rare_words(scanned: DataFrame) -> dict[str, int]:
-    """In how many documents each notice word occurs, for those that occur at all."""
-    known = sorted({word for _, notice, _ in NOTICES for word in notice.split()})
-    found = scanned.where(F.col("words").isNotNull()).select(
-        F.explode(F.array_intersect("words", F.array(*map(F.lit, known)))).alias("word")
-    )
-    return dict(found.groupBy("word").count().collect())
-
-
-def notice_score(words: Column, notice: str, key: str, documents: dict[str, int]) -> Column:
-    """Share of the notice's words that stand in place where its rare words and key phrase do; else 0."""
-    parts = notice.split()
-    known = [i for i, word in enumerate(parts) if word in documents]
-    rare = sorted(known, key=lambda i: (documents[parts[i]], i))[:RARE_WORDS]
-    if not rare:
-        return F.lit(0.0)
-    begins = reduce(F.array_intersect, [_moved(_places(words, parts[i]), i) for i in rare])
-    # Where the key phrase stands within the notice.
-    ahead = next(i for i in range(len(parts)) if parts[i:][: len(key.split())] == key.split())
-    begins = F.array_intersect(begins, _moved(_places(words, key), ahead))
-
-    def share(begin: Column) -> Column:
+    vocabulary = sorted({word for row in notices.select("parts").collect() for word in row.parts})
+    held = F.array_intersect(text_words(F.col("text")), F.array(*map(F.lit, vocabulary)))
+    documents = docs.select(F.explode(held).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    places = notices.select("notice", F.posexplode("parts").alias("place", "word")).groupBy("notice", "word").agg(F.min("place").alias("place"))
+    rarest = F.row_number().over(Window.partitionBy("notice").orderBy("documents", "place"))
+    listed = places.join(documents, "word").withColumn("rank", rarest).where(F.col("rank") <= RARE_WORDS)
+    return listed.withColumn("needed", F.max("rank").over(Window.partitionBy("notice"))).select("word", "notice", "place", "needed")
+
+
+def _checked(found: Column) -> Column:
+    """For each of ``begins`` where the key phrase stands: ``place`` and the share of the notice's words there."""
+
+    def look(begin: Column) -> Column:
         # A notice may begin before the text does.
-        hits = [F.when((begin + i >= 0) & (F.get(words, begin + i) == part), 1).otherwise(0) for i, part in enumerate(parts)]
-        return reduce(Column.__add__, hits) / len(parts)
+        hits = F.transform(found["parts"], lambda part, i: F.coalesce(F.get(found["words"], begin + i) == part, F.lit(False)))
+        return let(hits, lambda h: F.struct(
+            begin.alias("place"), (F.size(F.filter(h, lambda x: x)) / F.size(h)).alias("share"),
+            F.forall(F.slice(h, found["key_place"] + 1, found["key_size"]), lambda x: x).alias("verified"),
+        ))
 
-    return F.coalesce(F.array_max(F.transform(begins, share)), F.lit(0.0))
+    return F.filter(F.transform(found["begins"], look), lambda c: c["verified"])
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """Phrases and notices in ``docs(doc_id, text)``.
 
-    Output: ``doc_id``, ``n_words``, ``places`` (where phrases start), the
-    distinct sorted ``phrase_labels`` and ``labels``, and ``score``: 1 with a
-    phrase, else the best notice's share of words found. Missing and empty
-    texts have no words and no labels.
+    Output, one row per input row: ``doc_id``, ``n_words``, ``places`` (where
+    phrases start), the distinct sorted ``phrase_labels`` and ``labels``, and
+    ``score``: 1 with a phrase, else the best notice's share of words found.
+    Missing and empty texts have no words and no labels.
     """
-    checkpoint_root(docs.sparkSession)
-    scanned = with_words(docs.select("doc_id", "text")).drop("text").checkpoint()
-    documents = rare_words(scanned)
-    words = F.col("words")
-    places = {phrase: F.when(words.isNotNull(), _places(words, phrase)) for phrase in PHRASES}
-    scores = F.array(*[
-        F.struct(notice_score(words, notice, key, documents).alias("score"), F.lit(label).alias("label")) for label, notice, key in NOTICES
-    ])
-    found = scanned.select(
-        "doc_id", "n_words",
-        F.array(*[F.struct(F.coalesce(at, F.array().cast("array<int>")).alias("at"), F.lit(PHRASES[p]).alias("label")) for p, at in places.items()]).alias("phrases"),
-        F.filter(F.when(words.isNotNull(), scores), lambda s: s["score"] > 0).alias("notices"),
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    notices = notice_table(spark)
+    # Both tables are as small as the collection of notices.
+    postings = rare_postings(docs, notices).checkpoint()
+    wanted = [row.word for row in postings.select("word").distinct().collect()]
+
+    def spots(words: Column) -> Column:
+        at = F.filter(F.transform(words, lambda w, i: F.when(w.isin(wanted), i)), lambda i: i.isNotNull())
+        return let(at, lambda a: F.struct(
+            F.size(words).cast("long").alias("n_words"), F.when(F.size(a) > 0, words).alias("words"),
+            F.transform(a, lambda i: F.struct(F.get(words, i).alias("word"), i.alias("at"))).alias("spots"),
+        ))
+
+    scanned = docs.select("doc_id", let(text_words(F.col("text")), spots).alias("s"))
+    scanned = scanned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "s.*").checkpoint()
+    begins = (
+        scanned.select("row", F.inline("spots"))
+        .join(F.broadcast(postings), "word")
+        .groupBy("row", "notice", (F.col("at") - F.col("place")).alias("begin"))
+        .agg(F.count(F.lit(1)).alias("n"), F.first("needed").alias("needed"))
+        .where("n = needed")
+        .groupBy("row", "notice")
+        .agg(F.collect_list("begin").alias("begins"))
+    )
+    looked = begins.join(F.broadcast(notices), "notice").join(scanned.select("row", "words"), "row")
+    found = looked.select(
+        "row", "label", "is_phrase", let(F.struct("begins", "parts", "words", "key_place", "key_size"), _checked).alias("found")
+    ).where(F.size("found") > 0)
+    phrase = F.col("is_phrase")
+    per_text = found.groupBy("row").agg(
+        F.array_sort(F.flatten(F.collect_list(F.when(phrase, F.col("found.place"))))).alias("places"),
+        F.array_sort(F.collect_set(F.when(phrase, F.col("label")))).alias("phrase_labels"),
+        F.array_sort(F.collect_set("label")).alias("labels"),
+        F.max(F.when(phrase, 1.0).otherwise(F.array_max("found.share"))).alias("score"),
     )
-    phrases = F.filter("phrases", lambda p: F.size(p["at"]) > 0)
-    return found.withColumn("phrases", phrases).select(
-        "doc_id", "n_words", F.flatten("phrases.at").alias("places"),
-        F.array_sort(F.array_distinct("phrases.label")).alias("phrase_labels"),
-        F.array_sort(F.array_distinct(F.concat("phrases.label", F.coalesce("notices.label", F.array().cast("array<string>"))))).alias("labels"),
-        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.score"), F.lit(0.0))).alias("score"),
+    none = {"places": "array<int>", "phrase_labels": "array<string>", "labels": "array<string>"}
+    return scanned.select("row", "doc_id", "n_words").join(per_text, "row", "left").select(
+        "doc_id", "n_words", *[F.coalesce(c, F.array().cast(kind)).alias(c) for c, kind in none.items()], F.coalesce("score", F.lit(0.0)).alias("score")
     )
 
 

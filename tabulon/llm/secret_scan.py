@@ -16,12 +16,12 @@ Everything is built from Spark's own functions; no Python runs on the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.llm.arrays import let, running
 from tabulon.sources.readers import table_file
 
 KEYWORDS = r"(password|passwd|secret|token|api_?key)"
@@ -43,26 +43,6 @@ TEXT_TURNS = 0.1
 _SPANS = "array<struct<start:int,end:int,from_byte:int,to_byte:int,value:string>>"
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def running(items: Column, kind: str, join: Callable[[Column, Column], Column]) -> Column:
-    """Each entry of an array of type ``kind`` joined with all before it.
-
-    Every step joins entries twice as far apart, so n entries take n log n
-    steps; growing an array entry by entry would take n squared.
-    """
-    widths = F.array(*[F.lit(1 << bit) for bit in range(31)])
-
-    def step(a: Column, width: Column) -> Column:
-        wider = F.transform(a, lambda x, i: F.when(i < width, x).otherwise(join(F.get(a, i - width), x)))
-        return F.when(F.size(a) > width, wider).otherwise(a).cast(f"array<{kind}>")
-
-    return F.aggregate(widths, items.cast(f"array<{kind}>"), step)
-
-
 def found_spans(text: Column, pattern: str, likely: Column, value_group: int = 0) -> Column:
     """Matches of ``pattern`` as an array of (start, end, from_byte, to_byte, value).
 
