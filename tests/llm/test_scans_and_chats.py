@@ -102,6 +102,21 @@ def test_licence_headers_of_source_files(spark):
     assert [found[9 + i] for i in range(len(cases))] == [case[3] for case in cases]
 
 
+def test_licence_places_match_brute_force(spark):
+    rng = random.Random(5)
+    words = "under the mit license apache version 2 cc by nc gnu general public".split()
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(30)] + ["Under the MIT license; " * 5_000]
+    for text in texts[:30:2]:
+        at = rng.randrange(len(text))
+        texts.append(f"{text[:at]} cc-by-nc apache license, version 2 {text[at:]}")
+    found = {r.doc_id: r for r in license_scan.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        own = re.findall("[a-z0-9]+", text.lower())
+        want = {p: [k for k in range(len(own)) if own[k : k + len(p.split())] == p.split()] for p in license_scan.PHRASES}
+        assert found[i].places == sorted(sum(want.values(), [])) and found[i].n_words == len(own)
+        assert found[i].phrase_labels == sorted(license_scan.PHRASES[p] for p in want if want[p])
+
+
 def test_url_rules_and_model(spark):
     urls = [
         None, "", "no scheme/path", "HTTP://A.Example.NET/en/x?y#z", "http://a.net", "http://net/", "x://b.example.com/de/1",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabulon.llm import packing, vector_search
+from tabulon.llm import packing, token_counts, vector_search
 from tabulon.llm.token_counts import TOKENIZER, token_count, tokenizer_file
 from tests.llm.cases import odd_documents, prose
 
@@ -72,6 +72,25 @@ def test_packing_round_trip(spark):
     assert packing.pack(docs.limit(0), path).count() == 0
 
 
+def test_packing_of_long_blanks_and_ids_beyond_doubles(spark):
+    path = tokenizer_file(packing.TOKENIZER)
+    texts = {2**60 + 1: "\n" * 1_000_000, 2**60 + 3: " " * 3_000_000 + "x", None: "a b"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(1)
+    pieces = packing.pack(docs, path).groupBy("doc_id").agg(F.sum("length")).collect()
+    tokenizer = Tokenizer.from_file(path)
+    assert dict(map(tuple, pieces)) == {i: len(tokenizer.encode(t).ids) + 1 for i, t in texts.items()}
+
+
+def test_token_cache_keeps_no_long_pieces():
+    with open(tokenizer_file(TOKENIZER), encoding="utf-8") as file:
+        definition = file.read()
+    cache: dict[str, int] = {}
+    texts = ["x" * 5000 + " 山川" * 30, "x" * 5000 + " word"]
+    counts = token_counts.count_tokens(texts, definition, {}, cache)
+    assert counts == [len(Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids) for t in texts]
+    assert cache and max(map(len, cache)) <= token_counts.CACHED_LETTERS
+
+
 def test_cuts_are_the_cheapest():
     rng = np.random.default_rng(5)
     for _ in range(50):
