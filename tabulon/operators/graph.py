@@ -185,3 +185,54 @@ def page_rank(links: DataFrame, damping: float = 0.85, error: float = 0.001) ->
         change, idle = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum(F.when(F.col("idle"), F.col("rank")).otherwise(0.0))).first()
         if change * damping / (1 - damping) <= error * (1 - damping) / n:
             return ranks.select("id", "num_in", "rank")
+
+
+def undirected_links(edges: DataFrame) -> DataFrame:
+    """Distinct links ``(a, b)``, ``a < b``, of the ``edges(src, dst)`` in either direction; none to itself."""
+    return _normalise(edges.select(F.col("src").alias("x"), F.col("dst").alias("y")))
+
+
+def triangle_counts(links: DataFrame) -> DataFrame:
+    """``(id, num_links, num_triangles)`` for each end of the undirected ``links(a, b)``.
+
+    Every link points from the end with fewer links to the one with more. No
+    vertex then has more than about the square root of twice all links to look
+    through, however popular it is; a triangle is found once, at the link
+    between its two least popular ends.
+    """
+    checkpoint_root(links.sparkSession)
+    links = links.checkpoint()
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("num_links")).checkpoint()
+    ranked = links
+    for end in ("a", "b"):
+        ranked = hot_key_join(ranked, degrees.toDF(end, f"n_{end}"), end, degrees.toDF(end, "n"))
+    low, high = F.struct(F.col("n_a").alias("n"), F.col("a").alias("id")), F.struct(F.col("n_b").alias("n"), F.col("b").alias("id"))
+    pointed = ranked.select(F.least(low, high)["id"].alias("src"), F.greatest(low, high)["id"].alias("dst")).checkpoint()
+    outs = pointed.groupBy("src").agg(F.collect_list("dst").alias("outs")).checkpoint()
+    pairs = pointed.join(outs, "src")
+    pairs = attach_by_vertex(pairs, outs.toDF("dst", "outs_dst"), "dst")
+    third = F.explode(F.array_intersect("outs", "outs_dst"))
+    corners = pairs.select("src", "dst", third.alias("third")).select(F.explode(F.array("src", "dst", "third")).alias("id"))
+    triangles = corners.groupBy("id").agg(F.count(F.lit(1)).alias("num_triangles"))
+    return degrees.join(triangles, "id", "left").select("id", "num_links", F.coalesce("num_triangles", F.lit(0).cast("long")).alias("num_triangles"))
+
+
+def reach_estimates(links: DataFrame, hops: int, precision: int = 11) -> DataFrame:
+    """``(id, hops, num_reached)``: about how many others each vertex reaches over 1 to ``hops`` links.
+
+    Each vertex keeps a sketch of the vertices within reach, and passes it to
+    its neighbours once per hop; no path is ever written down. The standard
+    error is about 1.04 over the square root of 2 to the ``precision``.
+    """
+    checkpoint_root(links.sparkSession)
+    ways = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(links.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
+    size = F.lit(precision)
+    near = ways.select("src").distinct().select(F.col("src").alias("id")).groupBy("id").agg(F.hll_sketch_agg("id", size).alias("sketch"))
+    out = None
+    for hop in range(1, hops + 1):
+        sent = attach_by_vertex(ways, near.toDF("src", "sketch"), "src").select(F.col("dst").alias("id"), "sketch")
+        near = sent.unionByName(near).groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch")).checkpoint()
+        reached = F.greatest(F.hll_sketch_estimate("sketch") - 1, F.lit(0).cast("long"))
+        rows = near.select("id", F.lit(hop).alias("hops"), reached.alias("num_reached"))
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -32,6 +32,7 @@ from tabulon.operators.distributions import (
 )
 from tabulon.operators.profile import profile_categoricals, profile_columns
 from tabulon.operators.ranking import dense_positions, first_rows, top_per_group
+from tabulon.operators.resample import bootstrap_ranking
 from tabulon.operators.sketches import approx_quantiles
 from tabulon.operators.stats import (
     column_means,
@@ -43,6 +44,7 @@ from tabulon.operators.stats import (
     value_counts,
 )
 from tabulon.plans.common import write_table
+from tabulon.session import checkpoint_root
 from tabulon.sources.readers import read_table
 from tabulon.sources.schemas import (
     AIR_QUALITY,
@@ -369,3 +371,17 @@ def state_pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("aqi").alias("peak_aqi"),
         F.min_by("day", F.struct(-F.col("aqi"), F.col("day"))).alias("peak_date"),
     ).drop("_run")
+
+
+def state_ranking_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States ranked by mean AQI per pollutant, with a bootstrap interval of each mean.
+
+    ``top_ten_share`` says how often a state would be among the ten highest if
+    the reports had been drawn anew.
+    """
+    checkpoint_root(spark)
+    rows = trimmed(spark, data_dir).select("state", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("measure"), F.col(c).alias("aqi")) for c in AQI_COLUMNS
+    ])))
+    ranked = bootstrap_ranking(rows, "measure", "state", "aqi")
+    return ranked.select("measure", "state", "n", "mean", "rank", "lo", "hi", F.col("top_share").alias("top_ten_share"))
