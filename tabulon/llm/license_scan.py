@@ -74,11 +74,15 @@ def rare_postings(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """``(word, notice, place, needed)``: the words of each notice that the fewest of all ``docs(text)`` hold.
 
     ``needed`` is how many of its words are listed. Words that no document
-    holds are left out.
+    holds are left out, and with one of its key phrase the whole notice.
     """
     vocabulary = sorted({word for row in notices.select("parts").collect() for word in row.parts})
     held = F.array_intersect(text_words(F.col("text")), F.array(*map(F.lit, vocabulary)))
     documents = docs.select(F.explode(held).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    documents = documents.checkpoint()
+    key = F.explode(F.slice("parts", F.col("key_place") + 1, F.col("key_size")))
+    nowhere = notices.select("notice", key.alias("word")).join(documents, "word", "left_anti")
+    notices = notices.join(nowhere, "notice", "left_anti")
     places = notices.select("notice", F.posexplode("parts").alias("place", "word")).groupBy("notice", "word").agg(F.min("place").alias("place"))
     rarest = F.row_number().over(Window.partitionBy("notice").orderBy("documents", "place"))
     listed = places.join(documents, "word").withColumn("rank", rarest).where(F.col("rank") <= RARE_WORDS)
@@ -112,14 +116,24 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     notices = notice_table(spark)
     # Both tables are as small as the collection of notices.
     postings = rare_postings(docs, notices).checkpoint()
-    wanted = [row.word for row in postings.select("word").distinct().collect()]
+    together = [sorted(row.words) for row in postings.groupBy("notice").agg(F.collect_set("word").alias("words")).collect()]
+    wanted = sorted({word for words in together for word in words})
+    notice_words = F.array(*[F.array(*map(F.lit, words)) for words in together]).cast("array<array<string>>")
+    none = F.array().cast("array<struct<word:string,at:int>>")
 
     def spots(words: Column) -> Column:
         at = F.filter(F.transform(words, lambda w, i: F.when(w.isin(wanted), i)), lambda i: i.isNotNull())
-        return let(at, lambda a: F.struct(
-            F.size(words).cast("long").alias("n_words"), F.when(F.size(a) > 0, words).alias("words"),
-            F.transform(a, lambda i: F.struct(F.get(words, i).alias("word"), i.alias("at"))).alias("spots"),
-        ))
+        found = F.transform(at, lambda i: F.struct(F.get(words, i).alias("word"), i.alias("at")))
+
+        def kept(found: Column) -> Column:
+            # Only a text with all words looked up for some notice can hold one.
+            held = F.array_distinct(found["word"])
+            some = (F.size(found) > 0) & F.exists(notice_words, lambda n: F.size(F.array_except(n, held)) == 0)
+            return let(some, lambda s: F.struct(
+                F.size(words).cast("long").alias("n_words"), F.when(s, words).alias("words"), F.when(s, found).otherwise(none).alias("spots")
+            ))
+
+        return let(found, kept)
 
     scanned = docs.select("doc_id", let(text_words(F.col("text")), spots).alias("s"))
     scanned = scanned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "s.*").checkpoint()
