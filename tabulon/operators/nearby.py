@@ -59,6 +59,23 @@ def _summary(own: list[dict], others: list[dict], reach_km: float, same: bool) -
     return pd.DataFrame(rows, columns=["id", "num", "num_better", "km", "nearest"])
 
 
+def with_cells(places: DataFrame, reach_km: float) -> DataFrame:
+    """``places(latitude, longitude)`` once for every ``cell`` that their surroundings touch.
+
+    ``lives`` marks the one they lie in. All places within ``reach_km`` of a
+    place are found in the cell where it lives. Places without a position have none.
+    """
+    lat, lon, edge = F.radians("latitude"), F.radians("longitude"), CELL_REACHES * reach_km
+    axes = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    # A straight line is shorter than the way over the surface, so all within reach lie in this cube.
+    spans = [F.sequence(F.floor((EARTH_KM * x - reach_km) / edge), F.floor((EARTH_KM * x + reach_km) / edge)) for x in axes]
+    home = F.concat_ws(" ", *[F.floor(EARTH_KM * x / edge) for x in axes])
+    known = places.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    entered = reduce(lambda df, i: df.withColumn(f"_{i}", F.explode(spans[i])), range(3), known)
+    cell = F.concat_ws(" ", "_0", "_1", "_2")
+    return entered.select(*places.columns, cell.alias("cell"), (cell == home).alias("lives"))
+
+
 def nearby_rivals(places: DataFrame, reach_km: float = 1.0) -> DataFrame:
     """Neighbours of each of ``places(id, latitude, longitude, tags, score)`` that share a tag.
 
@@ -68,14 +85,7 @@ def nearby_rivals(places: DataFrame, reach_km: float = 1.0) -> DataFrame:
     places without a position or tags have no neighbours.
     """
     checkpoint_root(places.sparkSession)
-    lat, lon, edge = F.radians("latitude"), F.radians("longitude"), CELL_REACHES * reach_km
-    axes = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-    # A straight line is shorter than the way over the surface, so all within reach lie in this cube.
-    spans = [F.sequence(F.floor((EARTH_KM * x - reach_km) / edge), F.floor((EARTH_KM * x + reach_km) / edge)) for x in axes]
-    home = F.concat_ws(" ", *[F.floor(EARTH_KM * x / edge) for x in axes])
-    known = places.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & (F.size("tags") > 0))
-    entered = reduce(lambda df, i: df.withColumn(f"_{i}", F.explode(spans[i])), range(3), known)
-    cells = entered.withColumn("cell", F.concat_ws(" ", "_0", "_1", "_2")).withColumn("lives", F.col("cell") == home)
+    cells = with_cells(places.where(F.size("tags") > 0), reach_km)
     members = cells.select("cell", "lives", "id", "latitude", "longitude", "tags", F.col("score").cast("double").alias("score")).checkpoint()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

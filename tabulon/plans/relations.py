@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.dates import try_timestamp_ntz
 from tabulon.functions.lists import clean_pieces
+from tabulon.operators.listings import listing_groups
 from tabulon.operators.nearby import nearby_rivals
 from tabulon.operators.overlap import most_similar_sets
 from tabulon.operators.temporal import last_before
@@ -62,6 +63,18 @@ def nearby_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_business_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses listed more than once under similar names and addresses, with the listing to keep.
+
+    That is the one with the most reviews (ties: the smallest id).
+    """
+    businesses = read_table(spark, data_dir, "businesses")
+    groups = listing_groups(businesses.withColumnRenamed("business_id", "id")).withColumnRenamed("id", "business_id").checkpoint()
+    first = F.min(F.struct((-F.col("review_count")).alias("fewer"), "business_id"))["business_id"]
+    main = groups.join(businesses.select("business_id", "review_count"), "business_id").groupBy("component_id").agg(first.alias("main_business_id"))
+    return groups.join(main, "component_id").select("business_id", "main_business_id", F.col("component_size").alias("group_size"))
+
+
 def category_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories that occur together on at least 0.5% of all businesses with any, as rules.
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.operators import graph, nearby, overlap, resample, temporal
+from tabulon.operators import graph, listings, nearby, overlap, resample, temporal
 from tabulon.plans import friends, relations
 from tabulon.plans.common import reference_sql
 from tests.oracle import compare_job
@@ -163,3 +163,45 @@ def test_category_rules_match_brute_force(spark, data_root):
                 want[tuple(sorted(items - {one})), one] = (count, count / n, confidence, confidence / (counts[frozenset([one])] / n))
     found = {(tuple(r.antecedent), r.consequent): tuple(r)[2:] for r in relations.category_associations(spark, folder).collect()}
     assert found.keys() == want.keys() and all(np.allclose(found[k], want[k]) for k in want)
+
+
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("tile", [256, 4])
+def test_listings_of_one_place(spark, monkeypatch, tmp_path, tile):
+    monkeypatch.setattr(listings, "TILE_LISTINGS", tile)
+    rng, rows = random.Random(9), []
+    names, streets = ["Joe's Café & Grill", "Joes Cafe Grill", "JOE'S CAFÉ GRILL!", "Blue Door Books", "Blue Door Book", "  ", "Ann"], ["12 Main St.", "12 main str", "12 Mian St", "1 2 Main St", "21 Main St", "12 Oak Avenue", ""]
+    for i in range(90):
+        place = rng.choice([(40.0, -75.0), (40.0, -75.008), (40.0, -75.02)])
+        rows.append({
+            "business_id": f"b{i:02}", "name": rng.choice(names), "address": rng.choice(streets), "latitude": place[0], "longitude": place[1],
+            "review_count": rng.randrange(5), "is_open": 1,
+        })
+    folder = write_tables(spark, str(tmp_path), {"businesses": rows})
+
+    def clean(text: str) -> str:
+        return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
+
+    def match(a: dict, b: dict) -> bool:
+        pairs = [(clean(a[f]), clean(b[f])) for f in ("name", "address")]
+        digits = [[c for c in t if c.isdigit()] for t in pairs[1]]
+        km = float(nearby.distance_km(*[np.float64(p[f]) for p in (a, b) for f in ("latitude", "longitude")]))
+        return km <= 1 and digits[0] == digits[1] and all(x and y and edits(x, y) * 5 <= max(len(x), len(y)) for x, y in pairs)
+
+    group = {r["business_id"]: {r["business_id"]} for r in rows}
+    for a, b in combinations(rows, 2):
+        if match(a, b) and group[a["business_id"]] is not group[b["business_id"]]:
+            joined = group[a["business_id"]] | group[b["business_id"]]
+            group.update(dict.fromkeys(joined, joined))
+    reviews = {r["business_id"]: r["review_count"] for r in rows}
+    want = {i: (min(g, key=lambda x: (-reviews[x], x)), len(g)) for i, g in group.items() if len(g) > 1}
+    found = {r[0]: tuple(r)[1:] for r in relations.duplicate_business_listings(spark, folder).collect()}
+    assert found == want and len(want) > 20
