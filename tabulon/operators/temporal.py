@@ -1,4 +1,4 @@
-"""As-of join: what was last known before each event."""
+"""Events in time: what was last known before each, and which form one session."""
 
 from __future__ import annotations
 
@@ -46,3 +46,27 @@ def last_before(events: DataFrame, facts: DataFrame, slice_seconds: int = SLICE_
     found = timeline.withColumn("fact", F.last("fact", ignorenulls=True).over(so_far)).where("turn = 1")
     found = found.select("event.*", F.col("fact.time").alias("fact_time"), F.col("fact.value").alias("fact"))
     return found.unionByName(events.where(~placed), allowMissingColumns=True)
+
+
+def day_parts(events: DataFrame, key: str, item: str, time: str) -> DataFrame:
+    """``(key, day, item, n, first, last)``: the events of each calendar day, counted per item."""
+    return events.groupBy(key, F.to_date(time).alias("day"), item).agg(
+        F.count(F.lit(1)).alias("n"), F.min(time).alias("first"), F.max(time).alias("last")
+    )
+
+
+def sessions(parts: DataFrame, key: str, item: str) -> DataFrame:
+    """Longest runs of events of one ``key`` with at most 24 hours from each to the next.
+
+    ``parts`` come from :func:`day_parts`. Events of one calendar day are never
+    further apart, so only days need to be put in order, however many events a
+    key has. Output: ``key``, ``start``, ``end``, ``n`` events and distinct ``items``.
+    """
+    days = parts.groupBy(key, "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy(key).orderBy("day")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("last").over(in_order), F.col("first"))
+    begins = days.withColumn("start", F.when(F.coalesce(gap > 86_400_000_000, F.lit(True)), F.col("first")))
+    placed = begins.select(F.col(key).alias("_key"), F.col("day").alias("_day"), F.last("start", ignorenulls=True).over(in_order).alias("start"))
+    held = parts.join(placed, parts[key].eqNullSafe(placed["_key"]) & (parts["day"] == placed["_day"]))
+    per_item = held.groupBy(key, "start", item).agg(F.sum("n").alias("n"), F.max("last").alias("last"))
+    return per_item.groupBy(key, "start").agg(F.max("last").alias("end"), F.sum("n").alias("n"), F.count(item).alias("items"))

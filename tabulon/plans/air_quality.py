@@ -33,6 +33,7 @@ from tabulon.operators.distributions import (
 from tabulon.operators.profile import profile_categoricals, profile_columns
 from tabulon.operators.ranking import dense_positions, first_rows, top_per_group
 from tabulon.operators.resample import bootstrap_ranking
+from tabulon.operators.series import local_spikes, robust_trends
 from tabulon.operators.sketches import approx_quantiles
 from tabulon.operators.stats import (
     column_means,
@@ -385,3 +386,22 @@ def state_ranking_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     ])))
     ranked = bootstrap_ranking(rows, "measure", "state", "aqi")
     return ranked.select("measure", "state", "n", "mean", "rank", "lo", "hi", F.col("top_share").alias("top_ten_share"))
+
+
+def county_air_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly trend of each pollutant's AQI per county, after trimming, with its direction where significant."""
+    reports = trimmed(spark, data_dir).select("state", "county", F.year(try_date("date")).alias("in_year"), *AQI_COLUMNS)
+    keys = ["measure", "state", "county"]
+    values = long_measures(reports.dropna(subset=["state", "county", "in_year"]), keys[1:] + ["in_year"], {c: c for c in AQI_COLUMNS})
+    means = values.where("value IS NOT NULL").groupBy(*keys, "in_year").agg(F.avg("value").alias("mean"))
+    trends = robust_trends(means, keys, "in_year", "mean")
+    return trends.select(*keys, F.col("n").alias("num_years"), "slope", "trend")
+
+
+def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily AQIs far above what the same site measured in the 30 days before and after: faults or local events."""
+    reports = raw(spark, data_dir).select("address", try_date("date").alias("on_day"), *AQI_COLUMNS)
+    values = long_measures(reports.dropna(subset=["address", "on_day"]), ["address", "on_day"], {c: c for c in AQI_COLUMNS})
+    daily = values.where("value IS NOT NULL").groupBy("measure", "address", "on_day").agg(F.max("value").alias("aqi"))
+    spikes = local_spikes(daily, ["measure", "address"], "on_day", "aqi")
+    return spikes.select("measure", "address", F.col("on_day").alias("day"), "aqi", F.col("median").alias("median_aqi"), "mad")

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.dates import try_timestamp_ntz
-from tabulon.functions.lists import raw_pieces
+from tabulon.functions.lists import clean_pieces, raw_pieces
 from tabulon.functions.text import with_ngrams, word_tokens
+from tabulon.operators.keywords import distinct_words, key_words
+from tabulon.session import checkpoint_root
 from tabulon.sources.readers import read_table
 
 NGRAM_SIZE = 5
 TOP_NGRAMS = 100
+KEY_WORDS = 20
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +65,28 @@ def top_review_word_ngrams(spark: SparkSession, data_dir: str, k: int = TOP_NGRA
     )
 
 
+def category_key_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty words that most set the reviews of each business category apart from all other reviews.
+
+    Words are counted per business before its categories come in, so a review
+    isn't repeated for each of them.
+    """
+    checkpoint_root(spark)
+    reviews = _reviews(spark, data_dir).select("business_id", distinct_words("text").alias("words"))
+    # A NULL word counts the reviews themselves.
+    words = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.col("words")))
+    counts = reviews.select("business_id", words.alias("word")).groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    totals = counts.groupBy("word").agg(F.sum("n").alias("total")).checkpoint()
+    texts = totals.where("word IS NULL").select("total").first()
+    categories = read_table(spark, data_dir, "businesses").select(
+        "business_id", F.explode(F.array_distinct(clean_pieces("categories"))).alias("group")
+    )
+    uses = counts.join(categories, "business_id").groupBy("group", "word").agg(F.sum("n").alias("n")).checkpoint()
+    sizes = uses.where("word IS NULL").select("group", F.col("n").alias("size"))
+    found = key_words(uses, sizes, totals, texts.total if texts else 0, KEY_WORDS)
+    return found.select(F.col("group").alias("category"), "rank", "word", F.col("n").alias("num_reviews"), "score")
+
+
 # --------------------------------------------------------------- star model
 
 # Reviews written before this day train the model; the others are rated by it.

@@ -24,6 +24,7 @@ idempotent and the pipeline exactly-once end to end.
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,11 +33,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tabulon.functions.dates import try_date, try_timestamp_ntz
 from tabulon.functions.lists import count_raw_pieces
+from tabulon.operators.temporal import day_parts, sessions
 from tabulon.operators.validate import QUARANTINED, REASON_COL, STATUS_COL, VALID, tag_rows
 from tabulon.plans.ingest import MEASUREMENT_TABLE, REVIEW_TABLE, measurement_rules, review_rules
 from tabulon.sources.readers import table_file
 from tabulon.sources.schemas import AQI_COLUMNS, TABLES
 from tabulon.streaming.sinks import (
+    batch_folder,
     batch_folders,
     current_table,
     read_batches,
@@ -118,6 +121,40 @@ def air_quality_stream_state_year_means(spark: SparkSession, data_dir: str) -> D
     return _upsert_job(spark, data_dir, "air_quality_stream_state_year_means", means, ["state", "year"])
 
 
+def tip_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's sessions of tips, kept current as tips arrive in any order.
+
+    A session is a longest run of tips with at most 24 hours from each to the
+    next. A tip delivered again counts once, however late. The state holds one
+    row per member, day and business. After each batch, the sessions of the
+    members in it are made anew from these rows, so a late tip extends or joins
+    sessions, and replace the old ones; other members' stay as they are.
+    """
+    root = stream_root(spark, "tip_sessions_stream", data_dir)
+    parts_dir, table_dir = batch_folders(root)[0], os.path.join(root, "sessions")
+    arrivals = read_stream(spark, data_dir, "tip_arrivals").withColumn("time", try_timestamp_ntz("date"))
+    arrivals = arrivals.dropna(subset=["user_id", "time"]).dropDuplicates(["user_id", "business_id", "time", "compliment_count"])
+    parts = day_parts(arrivals, "user_id", "business_id", "time")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, parts_dir, batch_id)
+        known = current_table(batch.sparkSession, root, parts.schema, ["user_id", "day", "business_id"])
+        changed = batch.sparkSession.read.schema(parts.schema).parquet(batch_folder(parts_dir, batch_id)).select("user_id").distinct()
+        write_batch(_session_lists(known.join(changed, "user_id", "left_semi")), batch_folders(table_dir)[0], batch_id)
+
+    run_available(parts, update, root, mode="update")
+    lists = current_table(spark, table_dir, _session_lists(spark.createDataFrame([], parts.schema)).schema, ["user_id"])
+    return lists.select("user_id", F.inline("sessions"))
+
+
+def _session_lists(parts: DataFrame) -> DataFrame:
+    """All sessions of each member as one array, which has fewer entries than the calendar has days."""
+    session = F.struct(
+        F.col("start").alias("session_start"), F.col("end").alias("session_end"), F.col("n").alias("num_tips"), F.col("items").alias("num_businesses")
+    )
+    return sessions(parts, "user_id", "business_id").groupBy("user_id").agg(F.collect_list(session).alias("sessions"))
+
+
 def _ingest_job(
     spark: SparkSession, data_dir: str, job: str, tagged: DataFrame, key: list[str] | Column, table_schema
 ) -> DataFrame:

@@ -33,6 +33,11 @@ def batch_folders(root: str) -> tuple[str, str]:
     return os.path.join(root, "batches"), os.path.join(root, "checkpoint")
 
 
+def batch_folder(folder: str, batch_id: int) -> str:
+    """Where :func:`write_batch` puts one micro-batch."""
+    return os.path.join(folder, f"{BATCH_COL}={batch_id}")
+
+
 def write_batch(
     batch: DataFrame, folder: str, batch_id: int, partition_by: str | None = None, mode: str = "overwrite"
 ) -> None:
@@ -40,7 +45,7 @@ def write_batch(
     writer = batch.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(os.path.join(folder, f"{BATCH_COL}={batch_id}"))
+    writer.parquet(batch_folder(folder, batch_id))
 
 
 def run_available(

@@ -41,6 +41,7 @@ def _deliver(files, table_dir, upto):
         ("air_quality_stream_state_year_means", "air_quality"),
         ("air_quality_stream_ingest", "air_quality"),
         ("review_stream_ingest", "reviews"),
+        ("tip_sessions_stream", "tip_arrivals"),
     ],
 )
 def test_stream_equals_batch_after_restarts(spark, data_root, tmp_path, job, table):
