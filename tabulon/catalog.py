@@ -13,7 +13,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.plans import activity, air_quality, friends, ingest, relations, text
+from tabulon.plans import activity, air_quality, friends, ingest, ratings, relations, text
 from tabulon.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -36,6 +36,6 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
 # Every public function of (spark, data_dir) in these modules is a job.
 JOBS: dict[str, Job] = {
     name: job
-    for module in (air_quality, ingest, activity, relations, text, friends, streams)
+    for module in (air_quality, ingest, activity, ratings, relations, text, friends, streams)
     for name, job in _jobs_of(module).items()
 }
