@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.operators import graph, listings, nearby, overlap, resample, temporal
+from tabulon.operators import graph, listings, nearby, overlap, resample, series, temporal
 from tabulon.plans import friends, relations
 from tabulon.plans.common import reference_sql
 from tests.oracle import compare_job
@@ -205,3 +205,33 @@ def test_listings_of_one_place(spark, monkeypatch, tmp_path, tile):
     want = {i: (min(g, key=lambda x: (-reviews[x], x)), len(g)) for i, g in group.items() if len(g) > 1}
     found = {r[0]: tuple(r)[1:] for r in relations.duplicate_business_listings(spark, folder).collect()}
     assert found == want and len(want) > 20
+
+
+def test_reviews_after_those_of_friends(spark, tmp_path):
+    rng = random.Random(12)
+    people = ["busy"] + [f"u{i}" for i in range(30)]
+
+    def review(i: int) -> dict:
+        author = "busy" if i % 3 == 0 else rng.choice(people)
+        time = str(datetime.datetime(2020, 1, 1) + datetime.timedelta(days=rng.randrange(300)))
+        return {"review_id": str(i), "user_id": author, "business_id": rng.choice("abcdefgh"), "stars": float(rng.randint(1, 5)), "date": time}
+
+    reviews = [review(i) for i in range(600)] + [{"review_id": "bad", "user_id": "busy", "business_id": "a", "stars": 1.0, "date": "2020"}]
+    lists = [None, "None", "", " busy ,busy,, u1", *[", ".join(rng.sample([*people, "stranger"], 8)) for _ in people[4:]]]
+    members = [{"user_id": user, "friends": friends} for user, friends in zip(people[::-1], lists)]
+    folder = write_tables(spark, str(tmp_path), {"reviews": reviews, "reviewers": members})
+    compare_job(spark, friends.friend_led_reviews, "", folder, reference_sql("friend_led_reviews"))
+    assert friends.friend_led_reviews(spark, folder).count() > 200
+
+
+def test_trends_and_spikes_of_short_series(spark):
+    means = [("up", y, float(v)) for y, v in zip((2001, 2002, 2004, 2005, 2009), (1, 2, 4, 6, 9))]
+    means += [("down", y, -float(y)) for y in range(2001, 2006)] + [("flat", y, 3.0) for y in range(2001, 2009)] + [("once", 2001, 1.0)]
+    found = {r.name: tuple(r)[1:] for r in series.robust_trends(spark.createDataFrame(means, "name string, year int, mean double"), ["name"], "year", "mean").collect()}
+    # Changes per year of "up": 1, 1, 5/4, 1, 1, 4/3, 1, 2, 1 and 3/4.
+    assert found == {"up": (5, 1.0, "rising"), "down": (5, -1.0, "falling"), "flat": (8, 0.0, "none")}
+    first = datetime.date(2020, 1, 1)
+    values = {0: 5, 1: 5, 2: 16, 3: 5, 30: 15, 32: 5, 100: 90, 131: 5}
+    daily = spark.createDataFrame([("s", first + datetime.timedelta(days=d), v) for d, v in values.items()], "site string, day date, aqi long")
+    spikes = series.local_spikes(daily, ["site"], "day", "aqi").collect()
+    assert [(r.day - first).days for r in spikes] == [2] and spikes[0]["median"] == 5.0 and spikes[0].mad == 0.0
