@@ -29,22 +29,25 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     ``min(floor((x - min) / width), bins - 1)``, so the maximum lands in the
     last bin. A constant column uses ``min - 0.5`` to ``max + 0.5``. Empty bins
     are kept with ``n = 0``; NULLs are skipped; a column without values gives no
-    rows. The per-measure range table has one row per measure.
+    rows. Ranges and bins both come from the counts of the values, so the input
+    is read once. The per-measure range table has one row per measure.
     """
-    values = _long(df, cols, cast="double")
-    ranges = values.groupBy("measure").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
+    values = _long(df, cols, cast="double").groupBy("measure", "value").agg(F.count(F.lit(1)).alias("_times"))
+    # The filter is always true; a shuffle that also carries the counts here serves the bins too.
+    ranges = values.where("_times > 0").groupBy("measure").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
     ranges = ranges.select(
         "measure",
         F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
         F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    binned = values.join(F.broadcast(ranges), "measure").select(
+    binned = values.where("_times > 0").join(F.broadcast(ranges), "measure").select(
         "measure",
+        "_times",
         F.least(
             F.floor((F.col("value") - F.col("_lo")) / F.col("_w")), F.lit(bins - 1)
         ).cast("int").alias("bin"),
     )
-    counts = binned.groupBy("measure", "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = binned.groupBy("measure", "bin").agg(F.sum("_times").alias("n"))
     grid = ranges.select(
         "measure", "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
     )

@@ -13,9 +13,11 @@ from tabulon.functions.stats import pearson
 from tabulon.operators.sketches import approx_count_distinct_by
 from tabulon.operators.stats import correlation_matrix, linear_fit
 from tabulon.plans import activity, air_quality
+from tabulon.plans.common import reference_sql
 from tabulon.session import input_digest
 from tabulon.sources.readers import read_csv
 from tabulon.streaming import jobs
+from tests.oracle import compare_job
 from tests.tables import write_tables
 
 
@@ -88,3 +90,12 @@ def test_session_without_settings(data_root):
     )
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     subprocess.run([sys.executable, "-c", code, os.path.join(data_root, "sf0.001")], check=True, cwd=root, timeout=300)
+
+
+def test_cleaning_without_repeated_reports(spark, data_root):
+    def job(spark, data_dir):
+        return air_quality.clean_measurements_frame(air_quality.raw(spark, data_dir), dedupe=True)
+
+    sql = reference_sql("clean_measurements").replace("f AS (SELECT date", "f AS (SELECT DISTINCT date")
+    assert "DISTINCT" in sql
+    compare_job(spark, job, "", os.path.join(data_root, "odd"), sql)
