@@ -15,7 +15,7 @@ LEAST_SPREAD = 1.0
 
 def array_median(values: Column) -> Column:
     """Median of an array without NULLs; the middle two of an even number are averaged."""
-    ordered, n = F.array_sort(values), F.size(values)
+    ordered, n = F.sort_array(values), F.size(values)
     return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
 
 
