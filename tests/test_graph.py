@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from tabulon.operators import graph
 from tabulon.plans import friends
 
 
@@ -84,3 +87,26 @@ def test_influence_solves_its_equation(spark, data_root, sample):
     assert got.keys() == members
     assert all(abs(got[m]["influence"] / want[m] - 1) < 0.001 for m in members)
     assert sum(r["num_listed_by"] for r in got.values()) == sum(map(len, out.values()))
+
+
+def test_influence_moves_no_links_in_its_rounds(spark, monkeypatch):
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def noted(frame, *args, **options):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame, *args, **options)
+
+    links = spark.range(50).selectExpr("id", "array((id + 1) % 50, (id * 7 + 3) % 50) AS outs").selectExpr("id", "array_distinct(outs) AS outs").checkpoint()
+    monkeypatch.setattr(DataFrame, "checkpoint", noted)
+    monkeypatch.setattr(graph, "TASK_LINKS", 30)
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        assert abs(sum(r["rank"] for r in graph.page_rank(links).collect()) - 1) < 1e-9
+    finally:
+        spark.conf.set(broadcast, before)
+    assert plans
+    for plan in plans:
+        assert "SortMergeJoin" in plan and "InMemoryTableScan" in plan
+        assert not re.search(r"Exchange.*\n(.*(Filter|Project).*\n)*.*InMemoryTableScan \[id#\w+, outs#", plan), plan
