@@ -89,6 +89,16 @@ def test_influence_solves_its_equation(spark, data_root, sample):
     assert sum(r["num_listed_by"] for r in got.values()) == sum(map(len, out.values()))
 
 
+def test_two_hop_tasks_grow_with_the_paths(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_PATHS", 100)
+    for size, tasks in ((500, 11), (1000, 21)):
+        ring = spark.range(size).selectExpr("id AS src", f"(id + 1) % {size} AS dst")
+        counts = graph.two_hop_counts(ring)
+        assert {tuple(r) for r in counts.collect()} == {(v, 1, 1) for v in range(size)}
+        plan = counts._jdf.queryExecution().toString()
+        assert set(re.findall(r"hashpartitioning\(u#\w+, _slice#\w+, (\d+)\)", plan)) == {str(tasks)}
+
+
 def test_influence_moves_no_links_in_its_rounds(spark, monkeypatch):
     plans, checkpoint = [], DataFrame.checkpoint
 
