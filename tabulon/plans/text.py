@@ -7,6 +7,8 @@ Spark ML's distributed estimators.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
@@ -23,6 +25,9 @@ from tabulon.sources.readers import read_table
 NGRAM_SIZE = 5
 TOP_NGRAMS = 100
 KEY_WORDS = 20
+# Characters of text whose n-grams one task counts, and the slices these come in.
+TASK_CHARS = 4_000_000
+TASK_SLICES = 16
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,16 +51,23 @@ def review_word_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_review_word_ngrams(spark: SparkSession, data_dir: str, k: int = TOP_NGRAMS) -> DataFrame:
     """The ``k`` most frequent lower-cased word five-grams over all reviews.
 
-    Occurrences are counted with map-side partial aggregation; the top ``k``
-    is a distributed top-k (each task keeps its best ``k``), and only those
-    ``k`` rows are ranked.
+    Occurrences are counted within slices of the reviews first, then over all
+    slices. The length of all texts sets the number of tasks, so that a task's
+    share stays the same however many reviews there are. The top ``k`` is a
+    distributed top-k (each task keeps its best ``k``), and only those ``k``
+    rows are ranked.
     """
-    lowered = with_ngrams(_reviews(spark, data_dir), word_tokens(F.lower("text")), "_grams", [], NGRAM_SIZE)
+    texts = _reviews(spark, data_dir).select("review_id", "text")
+    tasks = ceil(((texts.agg(F.sum(F.length("text"))).first()[0] or 0) + 1) / TASK_CHARS)
+    # Several slices for each task even out their sizes.
+    sliced = texts.withColumn("_slice", F.pmod(F.xxhash64("review_id", "text"), F.lit(tasks * TASK_SLICES))).drop("review_id")
+    lowered = with_ngrams(sliced.repartition(tasks, "_slice"), word_tokens(F.lower("text")), "_grams", ["_slice"], NGRAM_SIZE)
     # explode_outer keeps the optimiser from copying the n-gram expression
     # into an inferred "non-empty" filter below the tokenising projection,
     # which would tokenise every review once per n-gram.
-    grams = lowered.select(F.explode_outer("_grams").alias("ngram")).filter(F.col("ngram").isNotNull())
-    counts = grams.groupBy("ngram").agg(F.count(F.lit(1)).alias("num_occurrences"))
+    grams = lowered.select("_slice", F.explode_outer("_grams").alias("ngram")).filter(F.col("ngram").isNotNull())
+    within = grams.groupBy("_slice", "ngram").agg(F.count(F.lit(1)).alias("_n"))
+    counts = within.repartition(tasks, "ngram").groupBy("ngram").agg(F.sum("_n").alias("num_occurrences"))
     order = [F.desc("num_occurrences"), F.asc("ngram")]
     top = counts.orderBy(*order).limit(k)
     return top.select(

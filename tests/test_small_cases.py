@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tabulon.operators.distributions import box_outliers, box_stats, histogram
 from tabulon.operators.profile import profile_categoricals
 from tabulon.operators.ranking import ntile_global, stable_sort
 from tabulon.operators.stats import percentiles, resample_yearly
-from tabulon.plans import activity, friends
+from tabulon.plans import activity, friends, text
 from tests.tables import write_tables
 
 
@@ -158,6 +159,16 @@ def test_ngrams_clauses_words_and_null(spark):
     assert got[3]["tok"] == ["x", "y"]
 
 
+def test_top_ngrams_tasks_grow_with_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "TASK_CHARS", 100)
+    for size, tasks in ((20, 3), (40, 5)):
+        reviews = [{"review_id": str(i), "text": "A b c d e f"} for i in range(size)] + [{"review_id": "none"}]
+        top = text.top_review_word_ngrams(spark, write_tables(spark, str(tmp_path / str(size)), {"reviews": reviews}))
+        assert [tuple(r) for r in top.collect()] == [(1, "a b c d e", size), (2, "b c d e f", size)]
+        plan = top._jdf.queryExecution().toString()
+        assert set(re.findall(r"hashpartitioning\((?:ngram|_slice)#\w+, (\d+)\)", plan)) == {str(tasks)}
+
+
 def test_histogram_edges(spark):
     df = spark.createDataFrame([(v,) for v in list(range(11)) + [None]], "v int")
     counts = [r["n"] for r in histogram(df, ["v"], 10).orderBy("bin").collect()]
