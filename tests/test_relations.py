@@ -8,10 +8,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.operators import graph, listings, nearby, overlap, resample, series, temporal
+from tabulon.operators import graph, listings, nearby, overlap, reach, resample, series, temporal
 from tabulon.plans import friends, relations
 from tabulon.plans.common import reference_sql
 from tests.oracle import compare_job
@@ -139,6 +140,20 @@ def test_reach_is_within_its_error(circle):
             assert abs(found[v, hop] - exact) <= max(2, 0.2 * exact)
 
 
+def test_sketches_travel_once_per_block(monkeypatch):
+    ids = np.arange(400)
+    near, far = (x.ravel() for x in np.meshgrid(ids, ids))
+    ways = pd.DataFrame({"block": 0, "other": 0, "near": near, "far": far})[near != far]
+    own = reach.block_links(ways).assign(slice=0).iloc[0]
+    alone = reach.next_hop(own, {}, 128, 7).iloc[0]["sketches"]
+    linked = reach.next_hop(own, {0: alone}, 128, 7).iloc[0]["sketches"]
+    before, after = (reach.unpack_sketches(x, 128) for x in (alone, linked))
+    assert before.shape == after.shape == (400, 128)  # One for each vertex, not for each of 159,600 ways.
+    assert (after == before.max(axis=0)).all() and len(linked) < 1000
+    monkeypatch.setattr(reach, "CHUNK", 7)
+    assert reach.next_hop(own, {0: alone}, 128, 7).iloc[0]["sketches"] == linked
+
+
 def test_every_member_has_six_reaches(spark, tmp_path):
     members = [{"user_id": "a", "friends": "b, b ,x"}, {"user_id": "b", "friends": "None"}, {"user_id": "c", "friends": None}, {"user_id": "d", "friends": "d, b"}]
     folder = write_tables(spark, str(tmp_path), {"reviewers": members})
