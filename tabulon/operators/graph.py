friend_clustering: count triangles on numbered members and send only the links above

Symptom: Measuring how close-knit friends are shuffled 427 MB for 96,000 members whose table takes about 10 MB.
Evidence: Triangle counting sent each member's whole friend list, as 22-character ids, along every link, and repeated a join of all links to sample for popular members.
Fix: Members are numbered by how many links they have; lists hold numbers, a link is sent only those above its own, and lists are read where they are instead of joined again.
Effect: at 1 GB of input CPU 678 -> 518 s, shuffle 5.66 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 2270 -> 1519 s, shuffle 34.60 -> 11.45 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 589 -> 545 MB; with hot keys, at 1 GB of input CPU 608 -> 501 s, shuffle 5.66 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -225,26 +225,31 @@ def undirected_links(edges: DataFrame) -> DataFrame:
 def triangle_counts(links: DataFrame) -> DataFrame:
     """``(id, num_links, num_triangles)`` for each end of the undirected ``links(a, b)``.
 
-    Every link points from the end with fewer links to the one with more. No
-    vertex then has more than about the square root of twice all links to look
-    through, however popular it is; a triangle is found once, at the link
-    between its two least popular ends.
+    Vertices are numbered from those with the fewest links to those with the
+    most, and every link points to the higher number. No vertex then has more
+    than about the square root of twice all links to look through, however
+    popular it is; a triangle is found once, at the link between its two least
+    popular ends. Its third corner has the highest number, so a link is sent
+    only the numbers above its own.
     """
     checkpoint_root(links.sparkSession)
     links = links.checkpoint()
-    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("num_links")).checkpoint()
-    ranked = links
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("num_links"))
+    # Checkpointed, as numbers given anew could differ.
+    degrees = degrees.orderBy("num_links", "id").withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    numbered = links
     for end in ("a", "b"):
-        ranked = hot_key_join(ranked, degrees.toDF(end, f"n_{end}"), end, degrees.toDF(end, "n"))
-    low, high = F.struct(F.col("n_a").alias("n"), F.col("a").alias("id")), F.struct(F.col("n_b").alias("n"), F.col("b").alias("id"))
-    pointed = ranked.select(F.least(low, high)["id"].alias("src"), F.greatest(low, high)["id"].alias("dst")).checkpoint()
-    outs = pointed.groupBy("src").agg(F.collect_list("dst").alias("outs")).checkpoint()
-    pairs = pointed.join(outs, "src")
+        numbers, counts = degrees.select(F.col("id").alias(end), F.col("number").alias(f"n_{end}")), degrees.select(F.col("id").alias(end), F.col("num_links").alias("n"))
+        numbered = hot_key_join(numbered, numbers, end, counts).drop(end)
+    pointed = numbered.select(F.least("n_a", "n_b").alias("src"), F.greatest("n_a", "n_b").alias("dst"))
+    outs = pointed.groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("outs")).checkpoint()
+    pairs = outs.select("src", "outs", F.posexplode("outs").alias("at", "dst")).where(F.col("at") + 1 < F.size("outs"))
+    pairs = pairs.select("src", "dst", F.slice("outs", F.col("at") + 2, F.size("outs")).alias("above"))
     pairs = attach_by_vertex(pairs, outs.toDF("dst", "outs_dst"), "dst")
-    third = F.explode(F.array_intersect("outs", "outs_dst"))
-    corners = pairs.select("src", "dst", third.alias("third")).select(F.explode(F.array("src", "dst", "third")).alias("id"))
-    triangles = corners.groupBy("id").agg(F.count(F.lit(1)).alias("num_triangles"))
-    return degrees.join(triangles, "id", "left").select("id", "num_links", F.coalesce("num_triangles", F.lit(0).cast("long")).alias("num_triangles"))
+    third = F.explode(F.array_intersect("above", "outs_dst"))
+    corners = pairs.select("src", "dst", third.alias("third")).select(F.explode(F.array("src", "dst", "third")).alias("number"))
+    triangles = corners.groupBy("number").agg(F.count(F.lit(1)).alias("num_triangles"))
+    return degrees.join(triangles, "number", "left").select("id", "num_links", F.coalesce("num_triangles", F.lit(0).cast("long")).alias("num_triangles"))
 
 
 def reach_estimates(links: DataFrame, hops: int, precision: int = 11) -> DataFrame:

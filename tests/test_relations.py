@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -128,6 +129,25 @@ def test_triangles_around_a_popular_member(circle):
     assert found == {v: (len(n), sum(b in near[a] for a, b in combinations(n, 2))) for v, n in near.items()}
 
 
+def test_triangles_are_counted_on_numbers(circle):
+    links, near = circle
+    names = links.select(*[F.concat(F.lit("member "), c).alias(c) for c in ("a", "b")])
+    counts = graph.triangle_counts(names)
+    found = {r.id: (r.num_links, r.num_triangles) for r in counts.collect()}
+    assert found == {f"member {v}": (len(n), sum(b in near[a] for a, b in combinations(n, 2))) for v, n in near.items()}
+    joined = re.findall(r"\bdst#\d+(L?)", counts._jdf.queryExecution().executedPlan().toString())
+    assert joined and all(joined)  # The plan marks whole numbers with an L.
+
+
+def test_circles_of_members_with_odd_lists(spark, tmp_path):
+    lists = {"a": "b, c,c ,, None,d", "b": "c,b,stranger", "c": None, "d": "a,c", "e": "", "E": "e, e", "f": "None", None: "a,b"}
+    members = [{"user_id": user, "friends": friends} for user, friends in [*lists.items(), *list(lists.items())[:3]]]
+    folder = write_tables(spark, str(tmp_path), {"reviewers": members})
+    found = {r.user_id: tuple(r)[1:] for r in friends.friend_clustering(spark, folder).collect()}
+    none = (0, 0, None)
+    assert found == {"a": (3, 2, 2 / 3), "b": (2, 1, 1.0), "c": (3, 2, 2 / 3), "d": (2, 1, 1.0), "e": (1, 0, None), "E": (1, 0, None), "f": none, None: none}
+
+
 def test_reach_is_within_its_error(circle):
     links, near = circle
     found = {(r.id, r.hops): r.num_reached for r in graph.reach_estimates(links, 3).collect()}
